@@ -44,17 +44,22 @@ REDACTED = "[REDACTED]"
 MAX_MESSAGE_CHARS = 10_000
 TRUNCATION_SUFFIX = "... (truncated)"
 
-# Patterns replaced by [REDACTED], applied in this order: key=value secrets (case-sensitive,
-# the value runs to the next whitespace), e-mail addresses, and 16-digit card numbers in four
-# groups of four with an optional '-' or space between groups.
+# Patterns replaced by [REDACTED], applied in this order: key=value secrets (case-sensitive;
+# the value runs to the next ASCII whitespace), e-mail addresses, and 16-digit card numbers
+# in four groups of four with an optional '-' or space between groups. Word boundaries are
+# ASCII ones (letters, digits, underscore), spelled out so accented letters never count as
+# word characters.
+_NOT_SPACE = r"[^ \t\n\x0B\f\r]*"
+_WORD = "[A-Za-z0-9_]"
+_BOUNDARY = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 SECRET_PATTERNS = (
-    r"password=\S*",
-    r"secret=\S*",
-    r"token=\S*",
-    r"api[_-]?key=\S*",
+    "password=" + _NOT_SPACE,
+    "secret=" + _NOT_SPACE,
+    "token=" + _NOT_SPACE,
+    "api[_-]?key=" + _NOT_SPACE,
 )
-EMAIL_PATTERN = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z|]{2,}\b"
-CARD_PATTERN = r"\b[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}[- ]?[0-9]{4}\b"
+EMAIL_PATTERN = rf"{_BOUNDARY}[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z|]{{2,}}{_BOUNDARY}"
+CARD_PATTERN = rf"{_BOUNDARY}[0-9]{{4}}[- ]?[0-9]{{4}}[- ]?[0-9]{{4}}[- ]?[0-9]{{4}}{_BOUNDARY}"
 
 
 def redact_text(c: Column | str, max_chars: int = MAX_MESSAGE_CHARS) -> Column:
