@@ -90,9 +90,11 @@ def build_silver(
     order_by: Sequence[str] = ("rec_id",),
 ) -> DataFrame:
     """Cleaned records, one per cleaned ``(yr, mo, entity)`` (NULL matching NULL): the first
-    by ``order_by``. Returns exactly the 19 silver columns."""
+    by ``order_by``, which must be unique per record. Returns exactly the 19 silver columns."""
     cleaned = clean_report(records, clock, job_run_id)
-    deduped = dedup_by_key(cleaned.select(*order_by, *SILVER_COLUMNS), NATURAL_KEY, order_by)
+    deduped = dedup_by_key(
+        cleaned.select(*order_by, *SILVER_COLUMNS), NATURAL_KEY, order_by, unique_order=True
+    )
     return deduped.select(*SILVER_COLUMNS)
 
 
