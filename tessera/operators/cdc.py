@@ -168,13 +168,38 @@ def effective_upserts(changelog: DataFrame, exclude_cols: Sequence[str] = ()) ->
 
 
 def deleted_keys(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys of DELETE rows that no INSERT row re-inserts, for deletes downstream."""
+    """Distinct keys of DELETE rows that no INSERT row re-inserts.
+
+    Over a changelog alone a key that lost one of several identical rows also counts; when
+    the images are at hand, ``deleted_keys_between`` gives only keys that are really gone.
+    """
     _check_changelog(changelog)
     deleted = changelog.filter(F.col(CHANGE_TYPE) == DELETE).select(*keys).distinct()
     inserted = changelog.filter(F.col(CHANGE_TYPE) == INSERT).select(*keys)
     return null_safe_anti_join(deleted, inserted, keys)
 
 
+def deleted_keys_between(
+    history: DataFrame, from_version: int, to_version: int, keys: Sequence[str]
+) -> DataFrame:
+    """Keys present in image ``from_version`` and absent from image ``to_version``.
+
+    Unlike ``deleted_keys`` over a changelog, a key that only lost one of several identical
+    rows is not reported, so a downstream delete never removes a live key. One aggregation
+    by key over the two images, with map-side partial counts.
+    """
+    _check_versions(history, [from_version, to_version])
+    per_key = (
+        history.filter(F.col("version").isin(from_version, to_version))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.col("version") == from_version).alias("_before"),
+            F.count_if(F.col("version") == to_version).alias("_after"),
+        )
+    )
+    return per_key.filter((F.col("_before") > 0) & (F.col("_after") == 0)).select(*keys)
+
+
 def replay_changelog(base: DataFrame, changelog: DataFrame) -> DataFrame:
     """Apply a changelog to a base image as multisets: one copy removed per DELETE row, one
     added per INSERT row. A DELETE of a row that is not there raises."""

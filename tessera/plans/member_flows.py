@@ -150,7 +150,7 @@ def kv_sync(
     else:
         changes = cdc.net_changes_between(history, b, c)
         upserts = cdc.effective_upserts(changes, exclude_cols)
-        removed = cdc.deleted_keys(changes, ["member_id"])
+        removed = cdc.deleted_keys_between(history, b, c, ["member_id"])
     upserts = upserts.checkpoint()
     put_counts = kv.load_items(member_items(upserts), client_factory, **extra).counts
     removed = removed.checkpoint()

@@ -81,9 +81,9 @@ def member_upserts(
 def member_deleted_keys(
     spark: SparkSession, sf_dir: str, from_version: int = 2, to_version: int = 5
 ) -> DataFrame:
-    """Member ids deleted between two versions and not re-inserted."""
-    changes = member_net_changes(spark, sf_dir, from_version, to_version)
-    return cdc.deleted_keys(changes, MERGE_KEY)
+    """Member ids deleted between two versions and not re-inserted: present in the first
+    image and absent from the second."""
+    return cdc.deleted_keys_between(member_history(spark, sf_dir), from_version, to_version, MERGE_KEY)
 
 
 def members_deleted_and_reinserted(
