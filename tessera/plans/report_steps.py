@@ -166,3 +166,30 @@ def gold_by_region_year(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum(F.col("covered").cast("bigint")).alias("covered_total"),
         F.count_if(any_false).alias("failing_rows"),
     )
+
+
+def resend_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned report keys received more than once with different measures: how many
+    records and distinct measure sets arrived, and the first and last arrival.
+
+    The same key is often sent again much later with other values; the load keeps the first
+    arrival, so this is the audit of what it set aside. One grouped aggregation with partial
+    counts map-side, so a hot fund never moves to one task whole.
+    """
+    typed = read_feed(spark, sf_dir).select(
+        to_int32("yr").alias("yr"),
+        to_int32("mo").alias("mo"),
+        normalize_text("entity").alias("entity"),
+        F.struct(*[to_int32(c).alias(c) for c in MEASURES]).alias("_measures"),
+        "rec_id",
+        "fetched_at",
+    )
+    per_key = typed.groupBy(*NATURAL_KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("_measures").alias("measure_sets"),
+        F.min("rec_id").alias("first_rec_id"),
+        F.max("rec_id").alias("last_rec_id"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    return per_key.filter(F.col("measure_sets") > 1)

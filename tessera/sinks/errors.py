@@ -56,11 +56,12 @@ def error_records(
     )
 
 
-def write_error_log(records: DataFrame, path: str, num_files: int | None = 1) -> None:
+def write_error_log(records: DataFrame, path: str, num_files: int | None = None) -> None:
     """Append error records to the CSV error log at ``path``.
 
-    Error volumes are small, so by default each append is one file; pass ``None`` to keep
-    the input's partitioning.
+    By default the input's partitioning is kept, so a run with many failing rows still
+    writes them in parallel; pass ``num_files`` to merge a known-small batch into that many
+    files (a ``coalesce``, which also narrows the work before it).
     """
     out = records.select(*ERROR_RECORD.fieldNames())
     if num_files:

@@ -87,6 +87,7 @@ JOBS = {
     "anti_join_null_safe": kv_items.puts_without_delete,
     "run_log_stream_redact": streams.redacted_log_stream,
     "report_stream_ingest": streams.report_stream,
+    "report_resend_conflicts": report_steps.resend_conflicts,
 }
 SQL_NAME = {"report_stream_ingest": "monthly_report_load"}
 FOLDERS = ["sf0.01", "odd"]
