@@ -7,9 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import WHITESPACE
-
-_EDGE_WHITESPACE = rf"\A{WHITESPACE}+|{WHITESPACE}+\z"
+# Characters dropped from both ends before parsing: space, tab, LF, CR, FF and VT.
+EDGE_WHITESPACE_CHARS = " \t\n\r\f\x0b"
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -20,7 +19,7 @@ def to_int32(c: Column | str) -> Column:
     ASCII digits within the INT range. ``'12.0'``, ``'n/a'``, ``''`` and ``'3000000000'``
     give NULL; ``'01'`` gives 1. Works the same with or without ANSI mode.
     """
-    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_WHITESPACE, "")
+    text = F.trim(F.col(c) if isinstance(c, str) else c, F.lit(EDGE_WHITESPACE_CHARS))
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 

@@ -317,16 +317,24 @@ def schema_drift(incoming: T.StructType, contract: Contract) -> list[tuple[str,
     return out
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1_000) -> DataFrame:
     """Estimated distinct non-NULL values per column, for profiling at scale.
 
-    HyperLogLog++ sketches for every column in one scan (relative standard deviation
-    ``rsd``); columns whose estimate could be under ``exact_below`` are then counted exactly
-    in a second, cheap pass, because small counts must be exact.
+    One scan builds a mergeable HyperLogLog sketch per column (``2^lg_config_k`` buckets,
+    about 0.8 % relative error at the default; each sketch is one binary aggregation
+    buffer). Values are compared as their text with a marker prefix, so ``''`` counts as a
+    value and distinct values stay distinct. Columns whose estimate could be under
+    ``exact_below`` are then counted exactly in a second, cheap pass, because small counts
+    must be exact.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_e{i}") for i, c in enumerate(cols)]).first()
-    estimates = {c: float(est[f"_e{i}"]) for i, c in enumerate(cols)}
+
+    def keyed(c: str) -> Column:
+        return F.concat(F.lit("#"), F.col(c).cast("string"))
+
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(keyed(c), lg_config_k)).alias(f"_e{i}") for i, c in enumerate(cols)]
+    est = df.agg(*sketches).first()
+    estimates = {c: float(est[f"_e{i}"] or 0) for i, c in enumerate(cols)}
     small = [c for c in cols if estimates[c] < exact_below * 2]
     if small:
         exact = df.agg(*[F.count_distinct(c).alias(f"_x{i}") for i, c in enumerate(small)]).first()

@@ -159,10 +159,11 @@ def quarantine_rows(
 
     Failing rows are appended to the error log, each with its values as JSON and the failed
     rule names as the error. Returns ``(passing, failing)``; ``failing`` carries a
-    ``failed`` array column.
+    ``failed`` array column and is checkpointed once into the shared checkpoint folder, so
+    the log write and the caller read it without computing the rules again.
     """
     passing_cond = reduce(lambda a, b: a & b, [F.coalesce(F.col(r), F.lit(False)) for r in rules])
-    failing = df.filter(~passing_cond).withColumn("failed", failed_rule_names(rules))
+    failing = df.filter(~passing_cond).withColumn("failed", failed_rule_names(rules)).checkpoint()
     records = error_records(
         failing,
         F.lit(source),
