@@ -127,9 +127,16 @@ def _tier(as_of: datetime):
     return ct.retention_tier(r["field"], as_of, r["archive_after_years"], r["delete_after_years"])
 
 
-def retention_tiers(spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def count_tiers(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Rows per retention tier (live, archive, expired, unknown) at ``as_of``."""
-    return eligibility(spark, sf_dir).groupBy(_tier(as_of).alias("tier")).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.groupBy(_tier(as_of).alias("tier")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def retention_tiers(spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Apply the retention policy at ``as_of`` (archive rows moved to the archive location,
+    expired rows left out of the table) and report the rows per tier."""
+    apply_retention(spark, sf_dir, as_of)
+    return count_tiers(eligibility(spark, sf_dir), as_of)
 
 
 def apply_retention(spark: SparkSession, sf_dir: str, as_of: datetime = DEFAULT_AS_OF) -> dict[str, str]:
