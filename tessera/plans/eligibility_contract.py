@@ -173,32 +173,53 @@ def distinct_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 REPORT_SCHEMA = "check_name string, field string, observed double, target double, severity string, passed boolean"
 
 
+def _scalar_metrics(rows: DataFrame, contract, as_of: datetime) -> DataFrame:
+    """Completeness, validity, custom counts and freshness from a single global aggregate,
+    so the report scans the dataset once for all of them."""
+    fr = contract["freshness"]
+    aggs = [F.count(F.lit(1)).alias("_n"), F.max(fr["field"]).alias("_newest")]
+    aggs += [F.count(f).alias(f"_c_{f}") for f in contract["completeness"]]
+    for f, rule in contract["validity"].items():
+        aggs += [F.count(f).alias(f"_d_{f}"), F.count_if(F.col(f).isin(list(rule["allowed"]))).alias(f"_a_{f}")]
+    aggs += [
+        F.count_if(F.coalesce(F.expr(c["condition"]), F.lit(False))).alias(f"_x_{c['name']}")
+        for c in contract["custom_checks"]
+    ]
+    one = rows.agg(*aggs)
+
+    def ratio(num: str, den: str):
+        return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den).cast("double"))
+
+    age = F.timestamp_diff("MICROSECOND", F.col("_newest"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")).cast("double") / 3.6e9
+    items = [
+        (F.lit("completeness"), F.lit(f), ratio(f"_c_{f}", "_n"), F.lit(float(t)), F.lit("error"), F.lit(True))
+        for f, t in contract["completeness"].items()
+    ]
+    items += [
+        (F.lit("validity"), F.lit(f), ratio(f"_a_{f}", f"_d_{f}"), F.lit(float(r["threshold"])), F.lit("error"), F.lit(True))
+        for f, r in contract["validity"].items()
+    ]
+    items += [
+        (F.lit(c["name"]), F.lit("*"), F.col(f"_x_{c['name']}").cast("double"), F.lit(float(c["threshold"])),
+         F.lit(c.get("severity", "error")), F.lit(False))
+        for c in contract["custom_checks"]
+    ]
+    items.append(
+        (F.lit("freshness"), F.lit(fr["field"]), age, F.lit(float(fr["max_age_hours"])), F.lit(fr["severity"]), F.lit(False))
+    )
+    names = ["check_name", "field", "observed", "target", "severity", "_at_least"]
+    return one.select(F.inline(F.array(*[F.struct(*[v.alias(n) for v, n in zip(item, names)]) for item in items])))
+
+
 def build_report(rows: DataFrame, parents: DataFrame, as_of: datetime, contract=ELIGIBILITY_CONTRACT) -> DataFrame:
     """Every contract metric against its target: completeness, validity and uniqueness
-    must reach their targets, the rest must stay at or below them."""
-    comp = ct.completeness(rows, contract["completeness"]).select(
-        F.lit("completeness").alias("check_name"), "field", "observed", F.col("threshold").alias("target"),
-        F.lit("error").alias("severity"), F.lit(True).alias("_at_least"),
-    )
-    val = ct.validity(rows, contract["validity"]).select(
-        F.lit("validity").alias("check_name"), "field", "observed", F.col("threshold").alias("target"),
-        F.lit("error").alias("severity"), F.lit(True).alias("_at_least"),
-    )
+    must reach their targets, the rest must stay at or below them. Row-level metrics share
+    one scan; uniqueness, daily volume and foreign keys are one grouped pass each."""
+    scalar = _scalar_metrics(rows, contract, as_of)
     uniq = ct.uniqueness(rows, [contract["primary_key"]]).select(
         F.lit("uniqueness").alias("check_name"), F.col("fields").alias("field"), "observed",
         F.lit(1.0).alias("target"), F.lit("error").alias("severity"), F.lit(True).alias("_at_least"),
     )
-    custom = ct.custom_counts(rows, contract["custom_checks"]).select(
-        "check_name", F.lit("*").alias("field"), F.col("observed").cast("double").alias("observed"),
-        F.col("threshold").cast("double").alias("target"), F.lit("error").alias("severity"),
-        F.lit(False).alias("_at_least"),
-    )
-    fr = contract["freshness"]
-    fresh = ct.freshness(rows, fr["field"], as_of, fr["max_age_hours"]).select(
-        F.lit("freshness").alias("check_name"), F.lit(fr["field"]).alias("field"),
-        F.col("age_hours").alias("observed"), F.lit(float(fr["max_age_hours"])).alias("target"),
-        F.lit(fr["severity"]).alias("severity"), F.lit(False).alias("_at_least"),
-    )
     vo = contract["volume"]
     vol = (
         ct.volume_by_day(rows, vo["field"], vo["min_rows"], vo["max_rows"])
@@ -212,7 +233,7 @@ def build_report(rows: DataFrame, parents: DataFrame, as_of: datetime, contract=
         F.lit("foreign_key").alias("check_name"), "field", F.col("orphan_rows").cast("double").alias("observed"),
         F.lit(0.0).alias("target"), F.lit("error").alias("severity"), F.lit(False).alias("_at_least"),
     )
-    allrows = reduce(DataFrame.unionByName, [comp, val, uniq, custom, fresh, vol, fk])
+    allrows = reduce(DataFrame.unionByName, [scalar, uniq, vol, fk])
     passed = F.when(F.col("_at_least"), F.col("observed") >= F.col("target")).otherwise(
         F.col("observed") <= F.col("target")
     )
