@@ -57,24 +57,40 @@ def incremental_merge(
     keys: Sequence[str],
     exclude_cols: Sequence[str],
     tagged_at: datetime,
+    strategy: str = "changelog",
+    date_col: str | None = None,
+    safety_interval: str | None = None,
 ) -> FlowOutcome:
     """Merge the changes since the consumer's bookmark into the target by ``keys``.
 
-    First run: the whole current image overwrites the target. Nothing changed: no write.
-    Otherwise the effective upserts (which must hold each key once) replace the target rows
-    of their keys; nothing is deleted. The bookmark then moves to the version read.
+    A missing or empty target, or no bookmark, is a first run: the whole current image
+    overwrites the target. Nothing changed: no write. Otherwise the changes replace the
+    target rows of their keys (which must be unique among the changes); nothing is deleted.
+    ``strategy`` picks the change reader: ``"changelog"`` (effective upserts between the
+    versions) or ``"date"`` (rows updated since the bookmarked commit minus a safety
+    interval). The bookmark then moves to the version read.
     """
     bookmarks = read_bookmarks(spark, bookmarks_root)
-    read = bm.incremental_changelog(history, commits, bookmarks, table, consumer, exclude_cols)
+    target = read_current_version(spark, target_root)
+    if target is not None and target.isEmpty():
+        target = None
+    if target is None:
+        bookmarks = bm.drop_bookmark(bookmarks, table, consumer)
+    if strategy == "changelog":
+        read = bm.incremental_changelog(history, commits, bookmarks, table, consumer, exclude_cols)
+    elif strategy == "date":
+        if not date_col or not safety_interval:
+            raise ValueError("the date strategy needs date_col and safety_interval")
+        read = bm.incremental_by_date(history, commits, bookmarks, table, consumer, date_col, safety_interval)
+    else:
+        raise ValueError(f"unknown change strategy {strategy!r}")
     if read.mode == "unchanged":
         return FlowOutcome(read.mode, read.upper_version, None)
-    if read.mode == "full":
+    if read.mode == "full" or target is None:
         written = write_next_version(read.rows, target_root, spark)
     else:
         assert_unique_keys(read.rows, keys)
-        target = read_current_version(spark, target_root)
-        merged = read.rows if target is None else merge_rows(target, read.rows, keys)
-        written = write_next_version(merged, target_root, spark)
+        written = write_next_version(merge_rows(target, read.rows, keys), target_root, spark)
     advanced = bm.advance_bookmark(bookmarks, table, consumer, read.upper_version, tagged_at)
     write_next_version(advanced, bookmarks_root, spark)
     return FlowOutcome(read.mode, read.upper_version, written)
