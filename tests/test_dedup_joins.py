@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tessera.operators.dedup import dedup_by_key, dedup_rows
 from tessera.operators.joins import enrich_lookup, join_null_safe, null_safe_anti_join, null_safe_semi_join

@@ -1,7 +1,6 @@
 import datetime as dt
 import gzip
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F

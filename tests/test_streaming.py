@@ -1,7 +1,5 @@
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.functions.stamps import run_id
@@ -75,3 +73,51 @@ def test_kv_stream_last_change_wins(spark):
     assert held == {("CUST#1", "A"): 1, ("CUST#1", "B"): 5}
     counts = read_counts(spark, f"{area}/counts").first()
     assert counts.written >= 2
+
+
+LOG = schema(
+    "log_id BIGINT, run_id STRING, logged_at TIMESTAMP_NTZ, level STRING, step STRING, source STRING, message STRING"
+)
+
+
+def test_log_redaction_restart_exactly_once(spark):
+    from tessera.streaming.log_redact import start_log_redaction
+
+    area = workspace.new_area(spark, "log_stream_test")
+    landing, safe, cp = f"{area}/landing", f"{area}/safe", f"{area}/cp"
+    # Made-up log lines holding made-up secrets.
+    lines = [(i, "r", dt.datetime(2025, 1, 1, 0, i), "ERROR", None, None, f"token=abc{i} line\n{i}") for i in range(6)]
+    spark.createDataFrame(lines[:3], LOG).coalesce(1).write.mode("append").parquet(landing)
+    start_log_redaction(spark, landing, safe, cp, glob="*.parquet").awaitTermination()
+    start_log_redaction(spark, landing, safe, cp, glob="*.parquet").awaitTermination()
+    spark.createDataFrame(lines[3:], LOG).coalesce(1).write.mode("append").parquet(landing)
+    start_log_redaction(spark, landing, safe, cp, glob="*.parquet").awaitTermination()
+    out = sorted((r.log_id, r.message) for r in spark.read.parquet(safe).collect())
+    assert out == [(i, f"[REDACTED] line {i}") for i in range(6)]
+
+
+MEMBERS = schema("member_id BIGINT, v STRING, load_no INT, version BIGINT")
+
+
+def test_member_capture_over_several_runs(spark):
+    from tessera.sinks.tables import read_current_version
+    from tessera.streaming.member_changes import apply_versions, start_member_capture
+
+    area = workspace.new_area(spark, "member_stream_test")
+    landing, target, progress, cp = f"{area}/history", f"{area}/target", f"{area}/progress", f"{area}/cp"
+    images = {
+        1: [(1, "a", 1), (2, "b", 1), (3, "c", 1)],
+        2: [(1, "a", 2), (2, "B", 2), (4, "d", 2)],
+        3: [(1, "A", 3), (2, "B", 3), (4, "d", 3)],
+    }
+    def land(v):
+        spark.createDataFrame([(*r, v) for r in images[v]], MEMBERS).coalesce(1).write.mode("append").parquet(landing)
+    land(1)
+    land(2)
+    start_member_capture(spark, landing, landing, target, progress, cp, MEMBERS, exclude_cols=["load_no"], glob="*.parquet").awaitTermination()
+    land(3)
+    start_member_capture(spark, landing, landing, target, progress, cp, MEMBERS, exclude_cols=["load_no"], glob="*.parquet").awaitTermination()
+    final = sorted((r.member_id, r.v) for r in read_current_version(spark, target).collect())
+    assert final == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
+    apply_versions(spark, landing, [2, 3], target, progress, ["member_id"], ["load_no"])
+    assert sorted((r.member_id, r.v) for r in read_current_version(spark, target).collect()) == final
