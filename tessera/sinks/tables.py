@@ -147,6 +147,13 @@ def merge_rows(
     return kept.unionByName(src)
 
 
+def replace_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key (NULL matching NULL) is not among ``rows``, plus ``rows`` as
+    they are: every row of a replaced key is dropped and all given rows are kept, repeated
+    keys included. Nothing is deleted beyond the replaced keys."""
+    return null_safe_anti_join(target, rows, keys).unionByName(rows.select(*target.columns))
+
+
 def merge_upsert(
     spark: SparkSession,
     source: DataFrame,

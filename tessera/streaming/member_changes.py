@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import cdc
 from tessera.operators.joins import null_safe_anti_join
-from tessera.sinks.tables import merge_rows, read_current_version, write_next_version
+from tessera.sinks.tables import read_current_version, replace_by_key, write_next_version
 from tessera.streaming.sources import stream_folder
 
 
@@ -65,7 +65,7 @@ def apply_versions(
             target = read_current_version(spark, target_root)
     if todo:
         upserts = latest_upserts(history, [done, *todo], exclude_cols, keys)
-        write_next_version(merge_rows(target, upserts, keys), target_root, spark)
+        write_next_version(replace_by_key(target, upserts, keys), target_root, spark)
         done = todo[-1]
     write_next_version(spark.createDataFrame([(int(done),)], "version bigint"), progress_root, spark)
 
