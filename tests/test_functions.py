@@ -155,3 +155,12 @@ def test_redact_then_truncate(spark):
     assert "password=" not in out
     short = spark.createDataFrame([("a" * 10_000,)], "m string").select(redact_text("m")).first()[0]
     assert short == "a" * 10_000
+
+
+def test_recommended_conf_sizes_shuffles():
+    from tessera.session import recommended_conf
+
+    conf = recommended_conf(input_bytes=100 * 1024**4)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819_200
+    assert recommended_conf(input_bytes=1)["spark.sql.shuffle.partitions"] == "200"
