@@ -183,3 +183,22 @@ def reset_table(spark: SparkSession, target_root: str) -> bool:
     empty = spark.createDataFrame([], current.schema)
     write_next_version(empty, target_root, spark)
     return True
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "append",
+    num_partitions: int | None = None,
+    batch_size: int = 10_000,
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Write ``df`` to a database table, one connection per task, in insert batches.
+
+    ``num_partitions`` caps the number of concurrent connections the database sees (a
+    ``coalesce``, so no shuffle); ``None`` keeps the input's partitioning.
+    """
+    out = df.coalesce(num_partitions) if num_partitions else df
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    out.write.jdbc(url, table, mode=mode, properties=props)

@@ -86,3 +86,21 @@ def test_parse_records(spark):
     assert [(r.rec_pos, r.yr, r.mo, r.entity, r.covered) for r in out] == [(0, "2024", "07", None, None), (1, None, None, None, "5")]
     empty = parse_records(pages.limit(0).select("run_id", "page_no", "body"))
     assert empty.count() == 0 and "covered" in empty.columns
+
+
+def test_jdbc_round_trip_in_slices(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.sinks.tables import write_jdbc
+    from tessera.sources.jdbc import scan_jdbc
+
+    # An in-process database that only this test's JVM sees.
+    url = "jdbc:derby:memory:tessera_tests;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.range(0, 1000).select(
+        F.when(F.col("id") % 97 == 0, None).otherwise(F.col("id")).alias("k"), (F.col("id") * 2).alias("v")
+    )
+    write_jdbc(df, url, "SLICES", mode="overwrite", num_partitions=4, properties=props)
+    back = scan_jdbc(spark, url, "SLICES", "k", 8, bounds=(100, 500), properties=props)
+    assert back.rdd.getNumPartitions() == 8
+    assert back.count() == 1000 and back.exceptAll(df).count() == 0
