@@ -24,9 +24,18 @@ from tessera.streaming.sources import stream_folder
 COUNTS_SCHEMA = "batch_id long, written long, deleted long, rejected long"
 
 
+REJECTED_METRIC = "kv_rejected"
+
+
 def latest_changes(items: DataFrame, limit: int = kv.ITEM_SIZE_LIMIT) -> DataFrame:
-    """Per key, the latest accepted change, as a streaming (or batch) aggregation."""
-    guarded = kv.guard_size(items, limit)
+    """Per key, the latest accepted change, as a streaming (or batch) aggregation.
+
+    Rejected PUTs are counted by an observation named ``kv_rejected`` before they are
+    dropped; a stream reports it per micro-batch in its progress.
+    """
+    guarded = kv.guard_size(items, limit).observe(
+        REJECTED_METRIC, F.count_if((F.col("op") == "PUT") & ~F.col("accepted")).alias("rejected")
+    )
     fields = [c for c in (*kv.KEY_COLUMNS, *kv.INDEX_COLUMNS, "payload_gz", "item_id") if c in guarded.columns]
     applied = guarded.filter((F.col("op") == "DELETE") | F.col("accepted"))
     latest = applied.groupBy(*kv.KEY_COLUMNS).agg(
@@ -55,7 +64,7 @@ def apply_changes(
     spark = batch.sparkSession
     spark.createDataFrame(
         [(batch_id, put_counts.written, del_counts.written, 0)], COUNTS_SCHEMA
-    ).write.mode("append").parquet(counts_path)
+    ).write.mode("append").parquet(f"{counts_path}/applied")
 
 
 def start_kv_sync(
@@ -81,10 +90,26 @@ def start_kv_sync(
     return writer.start()
 
 
+def record_rejected(spark: SparkSession, query: StreamingQuery, counts_path: str) -> None:
+    """Store the rejected-PUT count each micro-batch reported in the query's progress (the
+    recent progress a finished or running query keeps)."""
+    rows = []
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(REJECTED_METRIC)
+        if metrics is not None:
+            rows.append((int(progress.batchId), 0, 0, int(metrics["rejected"])))
+    if rows:
+        spark.createDataFrame(rows, COUNTS_SCHEMA).write.mode("append").parquet(f"{counts_path}/rejected")
+
+
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Items written, deleted and rejected over all batches (a replayed batch counts once)."""
-    return (
-        spark.read.parquet(counts_path)
-        .dropDuplicates(["batch_id"])
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("written", "deleted", "rejected")])
+    applied = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_path}/applied").dropDuplicates(["batch_id"])
+    try:
+        rejected = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_path}/rejected").dropDuplicates(["batch_id"])
+    except Exception:
+        rejected = spark.createDataFrame([], COUNTS_SCHEMA)
+    both = applied.select("written", "deleted", F.lit(0).cast("long").alias("rejected")).unionByName(
+        rejected.select(F.lit(0).cast("long").alias("written"), F.lit(0).cast("long").alias("deleted"), "rejected")
     )
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("written", "deleted", "rejected")])

@@ -5,7 +5,7 @@ from tessera import workspace
 from tessera.functions.stamps import run_id
 from tessera.plans.monthly_report import build_silver
 from tessera.schemas import REPORT_FEED, schema
-from tessera.streaming.kv_sync import read_counts, start_kv_sync
+from tessera.streaming.kv_sync import read_counts, record_rejected, start_kv_sync
 from tessera.streaming.report_ingest import append_new_keys, start_report_ingest
 from tests.fakes import FileKVStore
 
@@ -50,6 +50,12 @@ KV = schema(
 
 
 def test_kv_stream_last_change_wins(spark):
+    import random
+    import string
+
+    rng = random.Random(11)
+    # Made-up incompressible payload, over the size limit even after gzip.
+    big = "".join(rng.choice(string.printable[:94]) for _ in range(600_000))
     area = workspace.new_area(spark, "kv_stream_test")
     landing = f"{area}/landing"
     t = lambda d: dt.datetime(2025, 1, d)
@@ -62,6 +68,7 @@ def test_kv_stream_last_change_wins(spark):
         (4, "CUST#1", "A", None, None, None, None, "PUT", "old", t(1)),
         (5, "CUST#1", "B", None, None, None, None, "PUT", "again", t(4)),
         (6, "CUST#2", "A", None, None, None, None, "DELETE", None, t(1)),
+        (7, "CUST#1", "A", None, None, None, None, "PUT", big, t(9)),
     ]
     for i, rows in enumerate((first, second)):
         spark.createDataFrame(rows, KV).coalesce(1).write.mode("append").parquet(landing)
@@ -69,10 +76,11 @@ def test_kv_stream_last_change_wins(spark):
     q = start_kv_sync(spark, landing, KV, store, f"{area}/cp", f"{area}/counts", glob="*.parquet",
                       max_files_per_trigger=1, sleep=lambda s: None)
     q.awaitTermination()
+    record_rejected(spark, q, f"{area}/counts")
     held = {(r.pk, r.sk): r.item_id for r in store.read(spark).collect()}
     assert held == {("CUST#1", "A"): 1, ("CUST#1", "B"): 5}
     counts = read_counts(spark, f"{area}/counts").first()
-    assert counts.written >= 2
+    assert counts.written >= 2 and counts.rejected == 1
 
 
 LOG = schema(
