@@ -30,11 +30,19 @@ def _data_columns(history: DataFrame, data_cols: Sequence[str] | None) -> list[s
     return list(data_cols) if data_cols else [c for c in history.columns if c != "version"]
 
 
-def _check_versions(history: DataFrame, versions: Sequence[int]) -> None:
-    present = {
-        int(r["version"])
-        for r in history.filter(F.col("version").isin(list(versions))).select("version").distinct().collect()
-    }
+def _check_versions(
+    history: DataFrame, versions: Sequence[int], known_versions: Sequence[int] | None = None
+) -> None:
+    """Raise when a version is missing. With ``known_versions`` (for example from the commits
+    table) that list is the reference, so a version whose image is empty still counts;
+    without it the history itself is asked, with a filter the scan can prune on."""
+    if known_versions is not None:
+        present = {int(v) for v in known_versions}
+    else:
+        present = {
+            int(r["version"])
+            for r in history.filter(F.col("version").isin(list(versions))).select("version").distinct().collect()
+        }
     missing = sorted(set(versions) - present)
     if missing:
         raise ValueError(f"versions {missing} are missing from the history")
@@ -82,6 +90,7 @@ def changelog_between(
     from_version: int,
     to_version: int,
     data_cols: Sequence[str] | None = None,
+    known_versions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Row-level changelog of every commit in ``(from_version, to_version]``.
 
@@ -97,7 +106,7 @@ def changelog_between(
     if from_version == to_version:
         return _empty_changelog(history, cols)
     versions = list(range(from_version, to_version + 1))
-    _check_versions(history, versions)
+    _check_versions(history, versions, known_versions)
     return _diff_counts(history, versions, cols, from_version)
 
 
@@ -106,6 +115,7 @@ def net_changes_between(
     from_version: int,
     to_version: int,
     data_cols: Sequence[str] | None = None,
+    known_versions: Sequence[int] | None = None,
 ) -> DataFrame:
     """The net effect of the commits in ``(from_version, to_version]``: the multiset
     difference of the two end images, read without the images in between. Rows changed and
@@ -115,7 +125,7 @@ def net_changes_between(
         raise ValueError(f"inverted version range ({from_version}, {to_version}]")
     if from_version == to_version:
         return _empty_changelog(history, cols)
-    _check_versions(history, [from_version, to_version])
+    _check_versions(history, [from_version, to_version], known_versions)
     diff = _diff_counts(history, [from_version, to_version], cols, from_version)
     return diff.withColumn(CHANGE_ORDINAL, F.lit(to_version - from_version - 1).cast("int"))
 
@@ -180,7 +190,11 @@ def deleted_keys(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def deleted_keys_between(
-    history: DataFrame, from_version: int, to_version: int, keys: Sequence[str]
+    history: DataFrame,
+    from_version: int,
+    to_version: int,
+    keys: Sequence[str],
+    known_versions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Keys present in image ``from_version`` and absent from image ``to_version``.
 
@@ -188,7 +202,7 @@ def deleted_keys_between(
     rows is not reported, so a downstream delete never removes a live key. One aggregation
     by key over the two images, with map-side partial counts.
     """
-    _check_versions(history, [from_version, to_version])
+    _check_versions(history, [from_version, to_version], known_versions)
     per_key = (
         history.filter(F.col("version").isin(from_version, to_version))
         .groupBy(*keys)

@@ -24,9 +24,10 @@ from tessera.streaming.sources import stream_folder
 
 
 def latest_upserts(history: DataFrame, versions: Sequence[int], exclude_cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """For consecutive versions ``versions[0] .. versions[-1]``: per key, the effective
-    upserts of the last commit in the range that upserted that key."""
-    changelog = cdc.changelog_between(history, versions[0], versions[-1])
+    """For consecutive versions ``versions[0] .. versions[-1]`` (all known to exist, even
+    with an empty image): per key, the effective upserts of the last commit in the range
+    that upserted that key."""
+    changelog = cdc.changelog_between(history, versions[0], versions[-1], known_versions=versions)
     data_cols = [c for c in changelog.columns if c not in cdc.CHANGE_COLUMNS]
     compare = [c for c in data_cols if c not in set(exclude_cols)] + [cdc.COMMIT_VERSION]
     inserts = changelog.filter(F.col(cdc.CHANGE_TYPE) == cdc.INSERT)
