@@ -213,3 +213,39 @@ def salary_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -
             F.col("_q")[1].cast("decimal(12,2)").alias("p90"),
         )
     )
+
+
+def change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per commit of the members table after the first: rows inserted and deleted, and
+    members added, removed and updated (a member with both an inserted and a deleted row in
+    the same commit). One changelog aggregation, then one grouped count per commit."""
+    history = member_history(spark, sf_dir)
+    commits = table_commits(spark, sf_dir)
+    c = versions.current_version(commits, TABLE)
+    first = min(int(r["version"]) for r in history.select("version").distinct().collect())
+    log = cdc.changelog_between(history, first, c)
+    per_member = log.groupBy(cdc.COMMIT_VERSION, "member_id").agg(
+        F.count_if(F.col(cdc.CHANGE_TYPE) == cdc.INSERT).alias("_ins"),
+        F.count_if(F.col(cdc.CHANGE_TYPE) == cdc.DELETE).alias("_del"),
+    )
+    before = history.select(F.col("version").alias("_v"), "member_id").distinct()
+    flagged = (
+        per_member.join(
+            before.select((F.col("_v") + 1).alias(cdc.COMMIT_VERSION), "member_id", F.lit(True).alias("_was")),
+            [cdc.COMMIT_VERSION, "member_id"],
+            "left",
+        )
+        .join(
+            before.select(F.col("_v").alias(cdc.COMMIT_VERSION), "member_id", F.lit(True).alias("_is")),
+            [cdc.COMMIT_VERSION, "member_id"],
+            "left",
+        )
+    )
+    was, is_ = F.coalesce("_was", F.lit(False)), F.coalesce("_is", F.lit(False))
+    return flagged.groupBy(F.col(cdc.COMMIT_VERSION).alias("version")).agg(
+        F.sum("_ins").cast("bigint").alias("rows_inserted"),
+        F.sum("_del").cast("bigint").alias("rows_deleted"),
+        F.count_if(~was & is_).alias("members_added"),
+        F.count_if(was & ~is_).alias("members_removed"),
+        F.count_if(was & is_ & (F.col("_ins") > 0) & (F.col("_del") > 0)).alias("members_updated"),
+    )

@@ -164,3 +164,16 @@ def test_recommended_conf_sizes_shuffles():
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(conf["spark.sql.shuffle.partitions"]) == 819_200
     assert recommended_conf(input_bytes=1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_lists_and_runs(spark, data_dir, capsys):
+    import os
+
+    from tessera import workspace
+    from tessera.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "monthly_report_load:" in capsys.readouterr().out
+    out = workspace.new_area(spark, "cli") + "/out"
+    assert main(["run", "dedup_by_key", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
