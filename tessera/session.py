@@ -18,13 +18,18 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 def recommended_conf(
     input_bytes: int | None = None,
     partition_bytes: int = 128 * 1024 * 1024,
+    input_bytes_per_shuffle_partition: int = 1024**3,
     min_partitions: int = 200,
+    max_partitions: int = 20_000,
 ) -> dict[str, str]:
     """Settings for batch and streaming jobs.
 
-    With ``input_bytes`` (the size of the largest input), the initial shuffle partition
-    count is sized so a partition holds about ``partition_bytes``; AQE then coalesces what
-    turns out smaller, so erring high is cheap and erring low spills.
+    With ``input_bytes`` (the size of the largest input), the shuffle partition count is one
+    per ``input_bytes_per_shuffle_partition`` of input, between ``min_partitions`` and
+    ``max_partitions``: the jobs project and pre-aggregate before they shuffle, so shuffled
+    bytes are a fraction of the input, and AQE then coalesces small partitions and splits
+    skewed ones around ``partition_bytes``. The cap keeps the number of shuffle blocks (map
+    tasks times reducers) manageable on very large inputs.
     """
     conf = {
         "spark.sql.adaptive.enabled": "true",
@@ -37,7 +42,8 @@ def recommended_conf(
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if input_bytes:
-        conf["spark.sql.shuffle.partitions"] = str(max(min_partitions, math.ceil(input_bytes / partition_bytes)))
+        wanted = math.ceil(input_bytes / input_bytes_per_shuffle_partition)
+        conf["spark.sql.shuffle.partitions"] = str(min(max_partitions, max(min_partitions, wanted)))
     return conf
 
 
