@@ -148,7 +148,7 @@ def test_redact_text(spark):
 
 
 def test_redact_then_truncate(spark):
-    # A made-up long message whose secret straddles the cut.
+    # A made-up long message whose made-up secret straddles the cut.
     text = "x" * 9_980 + " password=" + "y" * 30 + " " + "z" * 10_000
     out = spark.createDataFrame([(text,)], "m string").select(redact_text("m")).first()[0]
     assert len(out) == 10_000 and out.endswith("... (truncated)")

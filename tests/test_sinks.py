@@ -89,6 +89,7 @@ def test_error_log_round_trip(spark):
 
 
 def test_error_sample_bounds(spark):
+    # Made-up log messages holding a made-up secret.
     df = spark.range(100).select(F.col("id").alias("log_id"), F.lit("secret=x").alias("message"))
     sample = error_sample(df, "log_id", ["log_id", "message"], redact_cols=["message"])
     assert sample.startswith('[{"log_id":0,"message":"[REDACTED]"}') and sample.count("log_id") == 10
