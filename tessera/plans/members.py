@@ -186,11 +186,20 @@ def members_rebuilt_from_changelogs(spark: SparkSession, sf_dir: str) -> DataFra
     return rebuilt
 
 
+def prune_history(history: DataFrame, kept: list[int], path: str) -> None:
+    """Write the kept versions of a history as a new table partitioned by version; versions
+    outside ``kept`` are not carried over and can no longer be read from it. The kept list
+    is a literal filter, so only the kept versions are scanned."""
+    history.filter(F.col("version").isin(kept)).write.partitionBy("version").parquet(path)
+
+
 def pruned_member_history(spark: SparkSession, sf_dir: str, keep_newest: int = 2) -> DataFrame:
-    """Member history restricted to the kept versions: the newest ones plus every
-    bookmarked version. The kept list is a literal filter, so pruning reaches the scan."""
+    """The members history after pruning to the newest versions plus every bookmarked one."""
     kept = versions.kept_versions(table_commits(spark, sf_dir), TABLE, keep_newest, read_tags(spark, sf_dir))
-    return member_history(spark, sf_dir).filter(F.col("version").isin(kept))
+    history = member_history(spark, sf_dir)
+    path = workspace.new_area(spark, "prune_history") + "/member_history"
+    prune_history(history, kept, path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
 def salary_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
