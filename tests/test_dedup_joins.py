@@ -32,3 +32,25 @@ def test_enrich_lookup_keeps_every_left_row(spark):
     out = enrich_lookup(left, ref, "entity", "code", {"name": "fund_name", "region": "fund_region"})
     rows = sorted((r.entity or "", r.fund_name or "") for r in out.collect())
     assert rows == [("", ""), ("CCF1", "Fund one"), ("CCF1", "Fund one"), ("ccf1", "")]
+
+
+def test_salted_joins_equal_plain_ones(spark):
+    from pyspark.sql import functions as F
+
+    hot = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id"),
+    )
+    ref = spark.createDataFrame([("HOT", "h"), ("7", "seven"), ("8", "eight")], "code string, name string")
+    plain = enrich_lookup(hot, ref, "k", "code", {"name": "name"})
+    salted = enrich_lookup(hot, ref, "k", "code", {"name": "name"}, salt_buckets=8)
+    from collections import Counter
+
+    def bag(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert bag(plain) == bag(salted) and sum(bag(salted).values()) == 3000
+    right = spark.createDataFrame([("HOT",), (None,), ("8",)], "k string")
+    a = null_safe_anti_join(hot, right, ["k"])
+    b = null_safe_anti_join(hot, right, ["k"], salt_buckets=8)
+    assert bag(a) == bag(b) and sum(bag(a).values()) == 3000 - 1000 - sum(1 for i in range(3000) if i % 3 and i % 7 == 0) - 1
