@@ -95,3 +95,22 @@ def test_compaction_keeps_rows(spark):
     a, b = spark.read.parquet(f"{area}/src"), spark.read.parquet(f"{area}/dst")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert len([f for f in spark.read.parquet(f"{area}/dst").inputFiles()]) == 1
+
+
+def test_validation_run_quarantines_and_fails(spark, rows):
+    from tessera.plans.eligibility_contract import ContractViolation, validate_eligibility
+    from tessera.sinks.errors import read_error_log
+
+    parents = spark.createDataFrame([("CUST-00001", "customer")], "ref_id string, ref_kind string").select(
+        "ref_id", "ref_kind", F.lit("n").alias("ref_name"), F.lit(True).alias("active"), F.lit(None).cast("timestamp_ntz").alias("created_at")
+    )
+    area = workspace.new_area(spark, "validation")
+    with pytest.raises(ContractViolation) as failure:
+        validate_eligibility(rows, parents, area, dt.datetime(2026, 1, 1))
+    report = spark.read.parquet(failure.value.report_path)
+    assert report.count() == 11
+    log = read_error_log(spark, f"{area}/errors")
+    assert log.count() == 3
+    assert all(r.source == "eligibility" for r in log.collect())
+    outcome = validate_eligibility(rows, parents, workspace.new_area(spark, "validation"), dt.datetime(2026, 1, 1), fail_on_error=False)
+    assert outcome.failed_checks

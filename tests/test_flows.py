@@ -64,3 +64,27 @@ def test_incremental_merge_both_strategies(spark, setup):
     )
     assert by_date.mode == "incremental"
     assert [r[:2] for r in _rows(spark, target2)] == [(1, "a2"), (2, "b"), (3, "c")]
+
+
+def test_kv_sync_puts_deletes_and_bookmarks(spark, setup):
+    from tests.fakes import FileKVStore
+
+    history, commits, marks, _ = setup
+    store = FileKVStore(workspace.new_area(spark, "kvsync") + "/store")
+    first = flows.kv_sync(spark, history, commits, marks, "m", "c", [], store, T, sleep=lambda s: None)
+    assert sorted((r.member_id, r.action) for r in first.actions.collect()) == [(1, "put"), (2, "put"), (3, "put")]
+    assert first.put.written == 3
+    assert {r.pk for r in store.read(spark).collect()} == {"MEMBER#1", "MEMBER#2", "MEMBER#3"}
+    again = flows.kv_sync(spark, history, commits, marks, "m", "c", [], store, T, sleep=lambda s: None)
+    assert again.actions.count() == 0
+    marks_at_1 = marks + "_at1"
+    write_next_version(
+        spark.createDataFrame([("m", "c", 1, T)], "table_name string, consumer string, version bigint, tagged_at timestamp_ntz"),
+        marks_at_1, spark,
+    )
+    store2 = FileKVStore(workspace.new_area(spark, "kvsync") + "/store")
+    store2.put_items([{"pk": "MEMBER#2", "sk": "PROFILE", "item_id": 2}])
+    inc = flows.kv_sync(spark, history, commits, marks_at_1, "m", "c", [], store2, T, sleep=lambda s: None)
+    assert sorted((r.member_id, r.action) for r in inc.actions.collect()) == [(1, "put"), (3, "put")]
+    moved = read_current_version(spark, marks_at_1).filter("consumer = 'c'").first()
+    assert moved.version == 2

@@ -178,3 +178,18 @@ def test_retry_waits_double(monkeypatch):
 
     kv._send_with_retry(send, waits.append, 6)
     assert waits == [5, 10, 20] and calls["n"] == 4
+
+
+def test_error_capture_writes_no_secret(spark, data_dir):
+    import glob
+
+    from tessera.plans.run_log import capture_error_lines
+
+    folder = os.path.join(data_dir, "sf0.01")
+    captured = capture_error_lines(spark, folder)
+    assert captured.count() > 0
+    area_root = workspace.checkpoint_root(spark)
+    newest = max(glob.glob(f"{area_root}/run_log_error_capture-*"), key=os.path.getmtime)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{newest}/errors/*.csv"))
+    for marker in ("password=", "secret=", "token=", "api_key=", "api-key=", "apikey="):
+        assert marker not in text

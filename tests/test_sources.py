@@ -104,3 +104,26 @@ def test_jdbc_round_trip_in_slices(spark):
     back = scan_jdbc(spark, url, "SLICES", "k", 8, bounds=(100, 500), properties=props)
     assert back.rdd.getNumPartitions() == 8
     assert back.count() == 1000 and back.exceptAll(df).count() == 0
+
+
+def test_run_audit_completeness(spark):
+    from tessera import workspace
+    from tessera.plans.report_api import run_audit
+
+    full = json.dumps({"data": [{"i": i} for i in range(2)]})
+    short = json.dumps({"data": [{"i": 0}]})
+    t = dt.datetime(2025, 1, 1)
+    pages = spark.createDataFrame(
+        [
+            (1, "ok", 1, t, 429, "2", ""), (2, "ok", 1, t.replace(second=1), 200, None, full), (3, "ok", 2, t.replace(second=2), 200, None, short),
+            (4, "gap", 1, t, 200, None, full), (5, "gap", 3, t, 200, None, short),
+            (6, "open", 1, t, 200, None, full),
+        ],
+        "page_id bigint, run_id string, page_no int, requested_at timestamp_ntz, http_status int, retry_after string, body string",
+    )
+    folder = workspace.new_area(spark, "audit")
+    pages.write.parquet(f"{folder}/api_pages.parquet")
+    got = {r.run_id: r for r in run_audit(spark, folder, page_size=2).collect()}
+    assert (got["ok"].requests, got["ok"].retried, got["ok"].pages, got["ok"].records, got["ok"].complete) == (3, 1, 2, 3, True)
+    assert got["gap"].complete is False and got["gap"].last_page == 3
+    assert got["open"].complete is False
