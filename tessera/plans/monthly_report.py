@@ -117,12 +117,14 @@ def load_silver(
     clock: datetime,
     job_run_id: str,
     order_by: Sequence[str] = ("rec_id",),
-    num_partitions: int | None = 10,
+    num_partitions: int | None = None,
 ) -> LoadResult:
     """Build the silver table and overwrite ``silver_path`` with it in one write.
 
     Rows read and rows written are counted by observations on that same write, with no
-    second pass over the input.
+    second pass over the input. By default the files follow the deduplication's own
+    partitioning (coalesced by AQE), so no extra shuffle runs and the write stays as
+    parallel as the data is large; ``num_partitions`` fixes the file count instead.
     """
     read_obs, written_obs = Observation("rows_read"), Observation("rows_written")
     observed = records.observe(read_obs, F.count(F.lit(1)).alias("n"))

@@ -29,14 +29,45 @@ def overwrite_table(df: DataFrame, path: str, num_partitions: int | None = 10) -
     out.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+FILES_PER_PARTITION = 8
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def cluster_for_partitioned_write(
+    df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None = FILES_PER_PARTITION
+) -> DataFrame:
+    """Shuffle rows so each output partition value is written by at most
+    ``files_per_partition`` tasks.
+
+    Without this every task writes one file per partition value it holds, which on a large
+    input means tasks x values small files. Rows of one value are spread over the salt
+    buckets by a hash of their content, so a hot value is still written in parallel.
+    ``None`` keeps the input's partitioning.
+    """
+    if not files_per_partition:
+        return df
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
+def overwrite_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    files_per_partition: int | None = FILES_PER_PARTITION,
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
+) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched.
 
-    A missing table is created with ``df`` and its partition columns.
+    A missing table is created with ``df`` and its partition columns. Each partition value
+    is written by at most ``files_per_partition`` tasks, in files of at most
+    ``max_records_per_file`` rows.
     """
     (
-        df.write.mode("overwrite")
+        cluster_for_partitioned_write(df, partition_by, files_per_partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -53,12 +84,18 @@ def write_files(
     ts_col: str,
     fmt: str = "parquet",
     day_col: str = "day",
+    files_per_day: int | None = FILES_PER_PARTITION,
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write ``df`` to ``path`` partitioned by the calendar date of ``ts_col``, replacing the
-    folder. NULL timestamps go to one partition that reads back as NULL."""
+    folder. NULL timestamps go to one partition that reads back as NULL. Each day is
+    written by at most ``files_per_day`` tasks, in files of at most ``max_records_per_file``
+    rows."""
+    dated = df.withColumn(day_col, F.to_date(F.col(ts_col)))
     (
-        df.withColumn(day_col, F.to_date(F.col(ts_col)))
+        cluster_for_partitioned_write(dated, [day_col], files_per_day)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(day_col)
         .format(fmt)
         .save(path)
