@@ -50,13 +50,19 @@ def compact_files(
 
     The input size comes from the file metadata of the scan (``_metadata.file_size`` per
     distinct file), never from the data; the rewrite goes to ``target_path`` so the source is
-    never overwritten while it is read. Returns the number of output partitions used.
+    never overwritten while it is read. For a partitioned table the rows are range
+    partitioned on the partition values and a row hash, so every task gets about the same
+    bytes: small partition values share a task, and a large one is split over several.
+    Returns the number of output tasks used.
     """
     df = spark.read.parquet(source_path)
     sizes = df.select("_metadata.file_path", "_metadata.file_size").distinct()
     total = sizes.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
     n = max(1, math.ceil(total / target_bytes))
-    out = df.repartition(n, *partition_by) if partition_by else df.repartition(n)
+    if partition_by:
+        out = df.repartitionByRange(n, *[F.col(c) for c in partition_by], F.xxhash64(*[F.col(c) for c in df.columns]))
+    else:
+        out = df.repartition(n)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

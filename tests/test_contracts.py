@@ -114,3 +114,13 @@ def test_validation_run_quarantines_and_fails(spark, rows):
     assert all(r.source == "eligibility" for r in log.collect())
     outcome = validate_eligibility(rows, parents, workspace.new_area(spark, "validation"), dt.datetime(2026, 1, 1), fail_on_error=False)
     assert outcome.failed_checks
+
+
+def test_partitioned_compaction_keeps_rows(spark):
+    area = workspace.new_area(spark, "compact")
+    src = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id"))
+    src.repartition(12).write.partitionBy("k").parquet(f"{area}/src")
+    upkeep.compact_files(spark, f"{area}/src", f"{area}/dst", target_bytes=1 << 12, partition_by=["k"])
+    a = spark.read.parquet(f"{area}/src").select("k", "id")
+    b = spark.read.parquet(f"{area}/dst").select("k", "id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
