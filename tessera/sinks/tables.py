@@ -29,42 +29,36 @@ def overwrite_table(df: DataFrame, path: str, num_partitions: int | None = 10) -
     out.write.mode("overwrite").parquet(path)
 
 
-FILES_PER_PARTITION = 8
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def cluster_for_partitioned_write(
-    df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None = FILES_PER_PARTITION
-) -> DataFrame:
-    """Shuffle rows so each output partition value is written by at most
-    ``files_per_partition`` tasks.
+def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
 
-    Without this every task writes one file per partition value it holds, which on a large
-    input means tasks x values small files. Rows of one value are spread over the salt
-    buckets by a hash of their content, so a hot value is still written in parallel.
-    ``None`` keeps the input's partitioning.
+    Without it every task writes one file per partition value it holds, which on a large
+    input means tasks x values small files. The ``REBALANCE`` hint shuffles by the partition
+    columns and lets AQE size the result: small partitions are coalesced toward the
+    advisory size, and a skewed (hot) value is split over several tasks, so it is still
+    written in parallel. ``rebalance=False`` keeps the input's partitioning.
     """
-    if not files_per_partition:
-        return df
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.hint("rebalance", *partition_by) if rebalance else df
 
 
 def overwrite_partitions(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    files_per_partition: int | None = FILES_PER_PARTITION,
+    rebalance: bool = True,
     max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched.
 
-    A missing table is created with ``df`` and its partition columns. Each partition value
-    is written by at most ``files_per_partition`` tasks, in files of at most
+    A missing table is created with ``df`` and its partition columns. Rows are clustered by
+    partition value first (see ``cluster_for_partitioned_write``), in files of at most
     ``max_records_per_file`` rows.
     """
     (
-        cluster_for_partitioned_write(df, partition_by, files_per_partition)
+        cluster_for_partitioned_write(df, partition_by, rebalance)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(max_records_per_file))
@@ -84,16 +78,15 @@ def write_files(
     ts_col: str,
     fmt: str = "parquet",
     day_col: str = "day",
-    files_per_day: int | None = FILES_PER_PARTITION,
+    rebalance: bool = True,
     max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write ``df`` to ``path`` partitioned by the calendar date of ``ts_col``, replacing the
-    folder. NULL timestamps go to one partition that reads back as NULL. Each day is
-    written by at most ``files_per_day`` tasks, in files of at most ``max_records_per_file``
-    rows."""
+    folder. NULL timestamps go to one partition that reads back as NULL. Rows are clustered
+    by day first, in files of at most ``max_records_per_file`` rows."""
     dated = df.withColumn(day_col, F.to_date(F.col(ts_col)))
     (
-        cluster_for_partitioned_write(dated, [day_col], files_per_day)
+        cluster_for_partitioned_write(dated, [day_col], rebalance)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(day_col)
