@@ -269,3 +269,26 @@ def truncate_store(spark: SparkSession, client_factory: Callable[[], Any], segme
     keys = scan_keys(spark, client_factory, segments).checkpoint()
     delete_keys(keys, client_factory)
     return keys
+
+
+@dataclass(frozen=True)
+class SyncCounts:
+    put: LoadCounts
+    deleted: LoadCounts
+
+
+def apply_item_changes(
+    items: DataFrame,
+    client_factory: Callable[[], Any],
+    first_run: bool = False,
+    limit: int = ITEM_SIZE_LIMIT,
+    sleep: Callable[[float], None] = time.sleep,
+) -> SyncCounts:
+    """Load an item-change table: PUT items first (size guard, latest per key), then, once
+    every put has finished, delete the keys of DELETE items, so a key in both ends deleted.
+    A first run sends no deletes: the store starts empty, so there is nothing to delete."""
+    put = load_items(items.filter(F.col("op") == "PUT"), client_factory, limit, sleep).counts
+    if first_run:
+        return SyncCounts(put, LoadCounts(0, 0))
+    deleted = delete_keys(items.filter(F.col("op") == "DELETE"), client_factory, sleep)
+    return SyncCounts(put, deleted)

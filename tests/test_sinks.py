@@ -193,3 +193,15 @@ def test_error_capture_writes_no_secret(spark, data_dir):
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{newest}/errors/*.csv"))
     for marker in ("password=", "secret=", "token=", "api_key=", "api-key=", "apikey="):
         assert marker not in text
+
+
+def test_first_run_sends_no_deletes(spark):
+    store = FileKVStore(_area(spark, "kv") + "/store")
+    rows = [
+        (1, "CUST#1", "A", None, "PUT", "x", dt.datetime(2025, 1, 1)),
+        (2, "CUST#1", "A", None, "DELETE", None, dt.datetime(2025, 1, 2)),
+    ]
+    first = kv.apply_item_changes(_items(spark, rows), store, first_run=True, sleep=lambda s: None)
+    assert first.deleted == kv.LoadCounts(0, 0) and store.read(spark).count() == 1
+    later = kv.apply_item_changes(_items(spark, rows), store, sleep=lambda s: None)
+    assert later.deleted.written == 1 and store.read(spark).count() == 0
