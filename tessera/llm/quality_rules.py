@@ -234,16 +234,17 @@ def decision(rules: list[Rule]) -> Column:
     return chain
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Statistics of every document, ``base_failed``, ``rule`` (the learned rule it meets) and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 for poor texts). Rules are learned from the
     labelled documents that pass the base rules. A document is kept if it passes the base
     rules and meets no learned one. Every input row gives a row, repeated ids included;
-    labels of an id that has several count once, as poor if any says so.
+    labels of an id that has several count once, as poor if any says so. ``carry`` names the
+    columns of ``docs`` to pass on, ``doc_id`` among them.
     """
     stats = keep(
-        text_statistics(docs).withColumn("base_failed", fails_base_rules()), "text-statistics"
+        text_statistics(docs, carry=carry).withColumn("base_failed", fails_base_rules()), "text-statistics"
     )
     verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") == 0).alias("bad")
@@ -253,6 +254,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, all columns as they were."""
+    judged = judge_quality(docs.withColumn("_row", F.struct("*")), labels, carry=("doc_id", "_row"))
+    return judged.where("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality verdict on every document of the dataset, by rules learned from its labels."""
     return judge_quality(

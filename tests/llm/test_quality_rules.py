@@ -50,6 +50,9 @@ def test_learned_rules_hold_on_unlabelled_texts(spark):
     assert len(rows) == 600
     assert {r.doc_id for r in rows if not r.kept} == {i for i in range(600) if i % 4 == 0}
     assert {r.rule for r in rows} == {None, 1, 2}
+    good = qr.drop_poor_documents(docs, labels)
+    assert good.columns == docs.columns and good.exceptAll(docs).isEmpty()
+    assert good.count() == sum(r.kept for r in rows)
 
 
 def test_without_usable_labels_only_base_rules_reject(spark):
