@@ -249,7 +249,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = (
     verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") == 0).alias("bad")
     )
-    labelled = keep(stats.where(~F.col("base_failed")).join(verdicts, "doc_id"), "labelled-statistics")
+    measured = stats.where(~F.col("base_failed")).drop(*(c for c in carry if c != "doc_id"))
+    labelled = keep(measured.join(verdicts, "doc_id"), "labelled-statistics")
     judged = stats.withColumn("rule", decision(learn_decision_list(labelled)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
