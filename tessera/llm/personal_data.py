@@ -94,15 +94,17 @@ def _context(text: Column, start: Column) -> Column:
 def _scored_values(seen: DataFrame, texts: DataFrame, rounds: int) -> DataFrame:
     """(``value``, ``score``, ``kind``) of unknown values, from 0 to 1, scored along the graph.
 
-    ``seen`` has a row per occurrence: context, value and kind (null if unknown). Only
-    contexts with three different seeds and an unknown value can add anything; how often
-    those occur in ``texts`` is counted over all words.
+    ``seen`` has a row per occurrence: context, value and kind (null if unknown). A context
+    is a pattern if it introduces five different seeds or more, nine in ten of one kind;
+    common words before data of every kind are none. Only patterns with an unknown value can
+    add anything; how often those occur in ``texts`` is counted over all words.
     """
+    of_kind = [F.count_if(F.col("kind") == k) for k in KINDS]
     edges = seen.groupBy("context", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
     useful = keep(
         edges.groupBy("context")
-        .agg(F.count("kind").alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open"), F.mode("kind", True).alias("like"))
-        .where("seeds >= 3 and open > 0"),
+        .agg(F.count("kind").alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open"), F.mode("kind", True).alias("like"), F.greatest(*of_kind).alias("most"))
+        .where("seeds >= 5 and 10 * most >= 9 * seeds and open > 0"),
         "contexts",
     )
     pairs = texts.select(words(F.lower("text")).alias("w")).select(
