@@ -29,9 +29,13 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(ALL_JOBS[name]) or "").split("\n")[0]
             print(f"{name}: {doc}")
         return 0
-    from tessera.session import build_session
+    from tessera.session import build_session, recommended_conf
 
     spark = build_session(f"tessera-{args.name}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(args.dataset_folder)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    partitions = "spark.sql.shuffle.partitions"
+    spark.conf.set(partitions, recommended_conf(files.getContentSummary(folder).getLength())[partitions])
     result = ALL_JOBS[args.name](spark, args.dataset_folder)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0

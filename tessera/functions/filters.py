@@ -66,7 +66,7 @@ def filter_spec(spec: Mapping[str, Any]) -> Column:
 
     ``spec`` maps an operator to ``{column: value}``. Operators: ``isin`` and ``notin`` (as
     ``filter_in`` / ``filter_not_in``), ``eq``, ``noteq``, ``lt``, ``lte``, ``gt``, ``gte``
-    (a comparison with NULL fails), and ``isnull`` / ``isnotnull`` (value ignored, or a list
+    (a comparison with NULL is NULL, which a filter drops), and ``isnull`` / ``isnotnull`` (value ignored, or a list
     of columns). A ``{"filters": {...}}`` wrapper is accepted. Unknown operators raise.
     """
     if set(spec) == {"filters"}:
@@ -90,7 +90,7 @@ def filter_spec(spec: Mapping[str, Any]) -> Column:
             elif op == "isnotnull":
                 terms.append(col.isNotNull())
             else:
-                terms.append(F.coalesce(_COMPARISONS[op](col, F.lit(value)), F.lit(False)))
+                terms.append(_COMPARISONS[op](col, F.lit(value)))
     if not terms:
         return F.lit(True)
     return reduce(lambda a, b: a & b, terms)

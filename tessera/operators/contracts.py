@@ -183,12 +183,11 @@ def foreign_key_orphans(
         )
     ).filter(F.col("value").isNotNull())
     counts = stacked.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_n"))
-    kinds = F.create_map(*[x for fk in foreign_keys for x in (F.lit(fk["parent_kind"]), F.lit(fk["field"]))])
-    parent_values = (
-        parents.select(kinds[F.col(parent_kind)].alias("field"), F.col(parent_key).alias("value"))
-        .filter(F.col("field").isNotNull())
-        .distinct()
+    pairs = F.array(
+        *[F.struct(F.lit(fk["parent_kind"]).alias("kind"), F.lit(fk["field"]).alias("field")) for fk in foreign_keys]
     )
+    of_kind = F.filter(pairs, lambda pair: pair["kind"] == F.col(parent_kind))
+    parent_values = parents.select(F.explode(of_kind["field"]).alias("field"), F.col(parent_key).alias("value")).distinct()
     orphans = counts.join(parent_values, ["field", "value"], "left_anti")
     per_field = orphans.groupBy("field").agg(
         F.sum("_n").cast("bigint").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
@@ -317,30 +316,18 @@ def schema_drift(incoming: T.StructType, contract: Contract) -> list[tuple[str,
     return out
 
 
-def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1_000) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, lg_nominal: int = 14) -> DataFrame:
     """Estimated distinct non-NULL values per column, for profiling at scale.
 
-    One scan builds a mergeable HyperLogLog sketch per column (``2^lg_config_k`` buckets,
-    about 0.8 % relative error at the default; each sketch is one binary aggregation
-    buffer). Values are compared as their text with a marker prefix, so ``''`` counts as a
-    value and distinct values stay distinct. Columns whose estimate could be under
-    ``exact_below`` are then counted exactly in a second, cheap pass, because small counts
-    must be exact.
+    One scan builds a mergeable theta sketch per column, exact up to ``2^lg_nominal`` values
+    and within about 1 % beyond. Values are compared as their text with a marker prefix, so
+    ``''`` counts as a value and distinct values stay distinct.
     """
-    cols = df.columns
-
-    def keyed(c: str) -> Column:
-        return F.concat(F.lit("#"), F.col(c).cast("string"))
-
-    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(keyed(c), lg_config_k)).alias(f"_e{i}") for i, c in enumerate(cols)]
-    est = df.agg(*sketches).first()
-    estimates = {c: float(est[f"_e{i}"] or 0) for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] < exact_below * 2]
-    if small:
-        exact = df.agg(*[F.count_distinct(c).alias(f"_x{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            estimates[c] = float(exact[f"_x{i}"])
-    return df.sparkSession.createDataFrame(
-        [(c, estimates[c]) for c in cols], "column_name string, approx_distinct double"
-    )
 
+    def estimate(c: str) -> Column:
+        keyed = F.concat(F.lit("#"), F.col(c).cast("string"))
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(keyed, lg_nominal)), F.lit(0)).cast("double")
+
+    row = df.agg(*[estimate(c).alias(f"_e{i}") for i, c in enumerate(df.columns)])
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_e{i}").alias("approx_distinct")) for i, c in enumerate(df.columns)]
+    return row.select(F.inline(F.array(*pairs)))

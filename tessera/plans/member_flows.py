@@ -11,6 +11,7 @@ write is a new version, so nothing is overwritten while it is being read.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -25,6 +26,8 @@ from tessera.schemas import BOOKMARKS
 from tessera.sinks import kv
 from tessera.sinks.tables import merge_rows, read_current_version, reset_table, write_next_version
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FlowOutcome:
@@ -135,6 +138,7 @@ class SyncOutcome:
     version_read: int | None
     put: kv.LoadCounts
     deleted: kv.LoadCounts
+    rejected: DataFrame | None = None
 
 
 def kv_sync(
@@ -150,7 +154,10 @@ def kv_sync(
     sleep: Callable[[float], None] | None = None,
 ) -> SyncOutcome:
     """Push member changes since the consumer's bookmark to a key-value store: put upserted
-    members, then delete removed ones, then move the bookmark (only after both succeed)."""
+    members, then delete removed ones, then move the bookmark.
+
+    With any item rejected or not deleted the bookmark stays, so the next run sends the
+    changes again; ``rejected`` lists the items that are too large, for the error log."""
     extra = {} if sleep is None else {"sleep": sleep}
     bookmarks = read_bookmarks(spark, bookmarks_root)
     c = versions.current_version(commits, table)
@@ -168,14 +175,17 @@ def kv_sync(
         upserts = cdc.effective_upserts(changes, exclude_cols)
         removed = cdc.deleted_keys_between(history, b, c, ["member_id"])
     upserts = upserts.checkpoint()
-    put_counts = kv.load_items(member_items(upserts), client_factory, **extra).counts
+    put = kv.load_items(member_items(upserts), client_factory, **extra)
     removed = removed.checkpoint()
     delete_counts = kv.delete_keys(member_items_keys(removed), client_factory, **extra)
-    write_next_version(bm.advance_bookmark(bookmarks, table, consumer, c, tagged_at), bookmarks_root, spark)
+    if put.counts.failed or delete_counts.failed:
+        log.warning("%d puts and %d deletes failed; the bookmark of %s stays", put.counts.failed, delete_counts.failed, consumer)
+    else:
+        write_next_version(bm.advance_bookmark(bookmarks, table, consumer, c, tagged_at), bookmarks_root, spark)
     actions = upserts.select("member_id", F.lit("put").alias("action")).distinct().unionByName(
         removed.select("member_id", F.lit("delete").alias("action"))
     )
-    return SyncOutcome(actions, c, put_counts, delete_counts)
+    return SyncOutcome(actions, c, put.counts, delete_counts, put.rejected)
 
 
 def member_items_keys(member_ids: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tessera.functions.stamps import run_id
 from tessera.plans.monthly_report import DEFAULT_CLOCK, FLOW_NAME
 from tessera.schemas import MEMBER, schema
 from tessera.sinks.tables import read_current_version
-from tessera.sources.tables import table_path
+from tessera.sources.tables import table_glob, table_path
 from tessera.streaming.log_redact import start_log_redaction
 from tessera.streaming.member_changes import start_member_capture
 from tessera.streaming.report_ingest import start_report_ingest
@@ -24,8 +24,7 @@ def report_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table after streaming every landed report record."""
     area = workspace.new_area(spark, "report_stream_ingest")
     query = start_report_ingest(
-        spark, sf_dir, f"{area}/silver", f"{area}/checkpoint", DEFAULT_CLOCK, run_id(FLOW_NAME, DEFAULT_CLOCK),
-        glob="report_feed.parquet",
+        spark, table_glob(sf_dir, "report_feed"), f"{area}/silver", f"{area}/checkpoint", DEFAULT_CLOCK, run_id(FLOW_NAME, DEFAULT_CLOCK),
     )
     query.awaitTermination()
     return spark.read.parquet(f"{area}/silver")
@@ -34,7 +33,7 @@ def report_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def redacted_log_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The safe log table after streaming every landed log line."""
     area = workspace.new_area(spark, "run_log_stream_redact")
-    query = start_log_redaction(spark, sf_dir, f"{area}/safe_log", f"{area}/checkpoint", glob="run_log.parquet")
+    query = start_log_redaction(spark, table_glob(sf_dir, "run_log"), f"{area}/safe_log", f"{area}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{area}/safe_log")
 
@@ -43,8 +42,8 @@ def member_change_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members target after capturing every landed version."""
     area = workspace.new_area(spark, "member_changes_stream")
     query = start_member_capture(
-        spark, sf_dir, table_path(sf_dir, "member_history"), f"{area}/target", f"{area}/progress",
-        f"{area}/checkpoint", MEMBER_HISTORY, glob="member_history.parquet",
+        spark, table_glob(sf_dir, "member_history"), table_path(sf_dir, "member_history"), f"{area}/target",
+        f"{area}/progress", f"{area}/checkpoint", MEMBER_HISTORY, commits_path=table_path(sf_dir, "table_commits"),
     )
     query.awaitTermination()
     return read_current_version(spark, f"{area}/target", MEMBER)

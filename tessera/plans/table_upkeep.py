@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera import workspace
 from tessera.operators import upkeep, versions
+from tessera.plans.members import prune_history
 from tessera.sources.tables import read_dataset_table
 
 TABLE = "members"
@@ -21,8 +23,13 @@ def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def members_compaction_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per partition of the current members version: files, bytes, rows and output files."""
+    """Rewrite the current members image into files near the target size, rows unchanged, and
+    return the plan: per partition files, bytes, rows and output files."""
     c = versions.current_version(_t(spark, sf_dir, "table_commits"), TABLE)
+    image = versions.image(_t(spark, sf_dir, "member_history"), c)
+    area = workspace.new_area(spark, "compact_files")
+    image.write.parquet(f"{area}/current")
+    upkeep.compact_files(spark, f"{area}/current", f"{area}/compacted")
     return upkeep.compaction_plan(_t(spark, sf_dir, "data_files"), TABLE, c)
 
 
@@ -42,9 +49,10 @@ def members_daily_upkeep(
     as_of: datetime = DEFAULT_AS_OF,
     min_age: timedelta = timedelta(days=1),
 ) -> DataFrame:
-    """Files to remove in the daily upkeep: ``expire`` for files only pruned versions use,
+    """Prune the members history and list the files to remove: ``expire`` for files only pruned versions use,
     ``orphan`` for unreferenced files old enough. A path gets one action at most."""
     kept = versions.kept_versions(_t(spark, sf_dir, "table_commits"), TABLE, keep_newest, _t(spark, sf_dir, "read_tags"))
+    prune_history(_t(spark, sf_dir, "member_history"), kept, workspace.new_area(spark, "member_upkeep") + "/member_history")
     expire = upkeep.expiring_files(_t(spark, sf_dir, "data_files"), TABLE, kept).select(
         "path", F.lit("expire").alias("action")
     )

@@ -20,16 +20,13 @@ def recommended_conf(
     partition_bytes: int = 128 * 1024 * 1024,
     input_bytes_per_shuffle_partition: int = 1024**3,
     min_partitions: int = 200,
-    max_partitions: int = 20_000,
 ) -> dict[str, str]:
     """Settings for batch and streaming jobs.
 
     With ``input_bytes`` (the size of the largest input), the shuffle partition count is one
-    per ``input_bytes_per_shuffle_partition`` of input, between ``min_partitions`` and
-    ``max_partitions``: the jobs project and pre-aggregate before they shuffle, so shuffled
+    per ``input_bytes_per_shuffle_partition`` of input, at least ``min_partitions``: the jobs project and pre-aggregate before they shuffle, so shuffled
     bytes are a fraction of the input, and AQE then coalesces small partitions and splits
-    skewed ones around ``partition_bytes``. The cap keeps the number of shuffle blocks (map
-    tasks times reducers) manageable on very large inputs.
+    skewed ones around ``partition_bytes``.
     """
     conf = {
         "spark.sql.adaptive.enabled": "true",
@@ -43,7 +40,7 @@ def recommended_conf(
     }
     if input_bytes:
         wanted = math.ceil(input_bytes / input_bytes_per_shuffle_partition)
-        conf["spark.sql.shuffle.partitions"] = str(min(max_partitions, max(min_partitions, wanted)))
+        conf["spark.sql.shuffle.partitions"] = str(max(min_partitions, wanted))
     return conf
 
 

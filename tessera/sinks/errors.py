@@ -17,7 +17,8 @@ SAMPLE_ROWS = 10
 EMPTY_SAMPLE = "{}"
 
 # CSV layout of the error log: header line, single quote as both quote and escape, every
-# field quoted, whitespace kept, microsecond timestamps.
+# field quoted, whitespace kept, microsecond timestamps. Records hold no line feed, so files
+# can be split; NULL and empty text are told apart.
 ERROR_LOG_OPTIONS = {
     "header": "true",
     "quote": "'",
@@ -26,7 +27,9 @@ ERROR_LOG_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "multiLine": "true",
+    "lineSep": "\n",
+    "emptyValue": "",
+    "nullValue": "\\N",
 }
 
 

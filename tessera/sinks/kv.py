@@ -23,6 +23,7 @@ import gzip
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pandas as pd
@@ -36,7 +37,8 @@ INDEX_COLUMNS = ("gsi1_pk", "gsi1_sk", "gsi2_pk", "gsi2_sk")
 PAYLOAD = "payload"
 ITEM_SIZE_LIMIT = 389_120
 BATCH_SIZE = 25
-MAX_ATTEMPTS = 6
+SCAN_PAGE = 10_000
+MAX_ATTEMPTS = 7
 COUNTS_SCHEMA = "written long, failed long"
 
 
@@ -182,25 +184,20 @@ def delete_keys(
     max_attempts: int = MAX_ATTEMPTS,
 ) -> LoadCounts:
     """Delete items by ``(pk, sk)`` (distinct keys only; nothing else is sent). Deleting an
-    absent key is not an error."""
+    absent key is not an error. Keys of a batch that stays throttled after every retry count
+    as failed."""
 
     def delete_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        done = 0
-        buffer: list[tuple[str, str]] = []
-        for pdf in batches:
-            for pk, sk in zip(pdf["pk"], pdf["sk"]):
-                buffer.append((pk, sk))
-                if len(buffer) >= batch_size:
-                    batch = list(buffer)
-                    _send_with_retry(lambda: client.delete_keys(batch), sleep, max_attempts)
-                    done += len(batch)
-                    buffer = []
-        if buffer:
-            batch = list(buffer)
-            _send_with_retry(lambda: client.delete_keys(batch), sleep, max_attempts)
-            done += len(batch)
-        yield pd.DataFrame({"written": [done], "failed": [0]})
+        done = failed = 0
+        pairs = (pair for pdf in batches for pair in zip(pdf["pk"], pdf["sk"]))
+        while batch := list(islice(pairs, batch_size)):
+            try:
+                _send_with_retry(lambda: client.delete_keys(batch), sleep, max_attempts)
+                done += len(batch)
+            except Throttled:
+                failed += len(batch)
+        yield pd.DataFrame({"written": [done], "failed": [failed]})
 
     distinct = keys.select(*KEY_COLUMNS).distinct()
     return _sum_counts(distinct.mapInPandas(delete_partition, COUNTS_SCHEMA))
@@ -214,8 +211,9 @@ def scan_keys(spark: SparkSession, client_factory: Callable[[], Any], segments:
         client = client_factory()
         for pdf in batches:
             for segment in pdf["id"]:
-                keys = list(client.scan_keys(int(segment), segments))
-                yield pd.DataFrame(keys, columns=["pk", "sk"], dtype=object)
+                keys = iter(client.scan_keys(int(segment), segments))
+                while page := list(islice(keys, SCAN_PAGE)):
+                    yield pd.DataFrame(page, columns=["pk", "sk"], dtype=object)
 
     return spark.range(0, segments, 1, segments).mapInPandas(scan_partition, "pk string, sk string")
 

@@ -18,15 +18,21 @@ from tessera.operators.dedup import dedup_by_key
 from tessera.operators.joins import null_safe_anti_join
 
 
+def _is_path(target: str) -> bool:
+    return "/" in target
+
+
 def overwrite_table(df: DataFrame, path: str, num_partitions: int | None = 10) -> None:
-    """Replace the whole table at ``path`` in one write.
+    """Replace the whole table in one write. ``path`` is a folder, or without a slash the
+    name of a catalog table.
 
     ``num_partitions`` spreads the rows round-robin over that many output files (10 by
     default); ``None`` keeps the input's partitioning and avoids the extra shuffle, which is
     what large tables want.
     """
     out = df.repartition(num_partitions) if num_partitions else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    writer.parquet(path) if _is_path(path) else writer.saveAsTable(path)
 
 
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -55,21 +61,34 @@ def overwrite_partitions(
 
     A missing table is created with ``df`` and its partition columns. Rows are clustered by
     partition value first (see ``cluster_for_partitioned_write``), in files of at most
-    ``max_records_per_file`` rows.
+    ``max_records_per_file`` rows. ``path`` is a folder, or without a slash the name of a
+    catalog table.
     """
-    (
-        cluster_for_partitioned_write(df, partition_by, rebalance)
-        .write.mode("overwrite")
+    spark = df.sparkSession
+    clustered = cluster_for_partitioned_write(df, partition_by, rebalance)
+    if not _is_path(path) and spark.catalog.tableExists(path):
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "dynamic")
+        try:
+            clustered.select(spark.table(path).columns).write.insertInto(path, overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
+        return
+    writer = (
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*partition_by)
-        .parquet(path)
     )
+    writer.parquet(path) if _is_path(path) else writer.saveAsTable(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    """Add rows, replacing none; appending the same rows twice holds them twice."""
-    df.write.mode("append").parquet(path)
+    """Add rows, replacing none; appending the same rows twice holds them twice. ``path`` is
+    a folder, or without a slash the name of a catalog table."""
+    writer = df.write.mode("append")
+    writer.parquet(path) if _is_path(path) else writer.saveAsTable(path)
 
 
 def write_files(
@@ -115,17 +134,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def table_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions present under a versioned table folder, ascending."""
+def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Every version folder under ``root``, and whether its write finished."""
     fs, hpath = _fs_and_path(spark, root)
     if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+        return {}
+    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {
+        int(status.getPath().getName().split("=", 1)[1]): bool(fs.exists(success(status.getPath(), "_SUCCESS")))
+        for status in fs.listStatus(hpath)
+        if status.isDirectory() and status.getPath().getName().startswith("version=")
+    }
+
+
+def table_versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions under a versioned table folder, ascending. A folder that a crashed
+    write left without its success marker is no version."""
+    return sorted(v for v, complete in _version_folders(spark, root).items() if complete)
 
 
 def version_path(root: str, version: int) -> str:
@@ -135,8 +160,7 @@ def version_path(root: str, version: int) -> str:
 def write_next_version(df: DataFrame, root: str, spark: SparkSession | None = None) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns that version."""
     spark = spark or df.sparkSession
-    existing = table_versions(spark, root)
-    version = (existing[-1] + 1) if existing else 1
+    version = max(_version_folders(spark, root), default=0) + 1
     df.write.mode("errorifexists").parquet(version_path(root, version))
     return version
 

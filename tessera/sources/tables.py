@@ -13,6 +13,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A pattern that matches only the table's own path, be it a file or a folder of files;
+    file streams take a pattern where they refuse a single file."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_dataset_table(
     spark: SparkSession, root: str, name: str, schema: StructType | None = None
 ) -> DataFrame:

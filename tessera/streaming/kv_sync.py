@@ -81,18 +81,28 @@ def start_kv_sync(
 ) -> StreamingQuery:
     """Start the sync stream over landed item-change files."""
     changes = latest_changes(stream_folder(spark, landing, schema, glob, max_files_per_trigger))
+    started: list[StreamingQuery] = []
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if started:  # the batches before have reported by now
+            record_rejected(spark, started[0], counts_path)
+        apply_changes(batch, batch_id, client_factory, counts_path, sleep)
+
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: apply_changes(df, bid, client_factory, counts_path, sleep))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    started.append(writer.start())
+    return started[0]
 
 
 def record_rejected(spark: SparkSession, query: StreamingQuery, counts_path: str) -> None:
-    """Store the rejected-PUT count each micro-batch reported in the query's progress (the
-    recent progress a finished or running query keeps)."""
+    """Store the rejected-PUT counts of the micro-batches in the query's recent progress.
+
+    A query keeps the progress of few batches, so the stream calls this with every batch;
+    after it has ended, one more call adds the last. A batch stored twice counts once."""
     rows = []
     for progress in query.recentProgress:
         metrics = (progress.observedMetrics or {}).get(REJECTED_METRIC)

@@ -83,12 +83,25 @@ def start_member_capture(
     exclude_cols: Sequence[str] = ("load_no",),
     glob: str | None = None,
     available_now: bool = True,
+    commits_path: str | None = None,
+    table: str = "members",
 ) -> StreamingQuery:
-    """Start the capture stream over the landed history files."""
+    """Start the capture stream over the landed history files.
+
+    With ``commits_path``, the table of commits, a version counts once its commit is there,
+    which a writer adds after the version's last file. Files of a version may then land in
+    several batches: it is applied with the first batch that finds it committed.
+    """
     stream = stream_folder(spark, history_folder, schema, glob)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        landed = [int(r["version"]) for r in batch.select("version").distinct().collect()]
+        if commits_path:
+            commits = spark.read.parquet(commits_path).where(F.col("table_name") == table)
+            known = commits.select("version").distinct()
+            landed = spark.read.parquet(history_path).select("version").distinct().join(known, "version", "left_semi")
+        else:
+            landed = batch.select("version").distinct()
+        landed = [int(r["version"]) for r in landed.collect()]
         if landed:
             apply_versions(spark, history_path, landed, target_root, progress_root, keys, exclude_cols)
 

@@ -162,7 +162,7 @@ def test_recommended_conf_sizes_shuffles():
 
     conf = recommended_conf(input_bytes=100 * 1024**4)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
-    assert int(conf["spark.sql.shuffle.partitions"]) == 20_000
+    assert int(conf["spark.sql.shuffle.partitions"]) == 102_400
     assert recommended_conf(input_bytes=2000 * 1024**3)["spark.sql.shuffle.partitions"] == "2000"
     assert recommended_conf(input_bytes=1)["spark.sql.shuffle.partitions"] == "200"
 
