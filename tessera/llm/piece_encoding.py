@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,7 @@ class PieceEncoder:
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self.library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.width = np.array([1 if p.type == _BYTE_PIECE else len(p.piece.encode()) for p in proto.pieces], np.int32)
-        self.unknown = {i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN}
+        self.unknown = [i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN]
         # If no piece goes on after a word's end, words can be split one by one, and only once.
         apart = all(_MARK not in p.piece.lstrip(_MARK) and (len(p.piece) == 1 or "\n" not in p.piece) for p in proto.pieces)
         self.parts = re.compile(f"{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n" if apart else r"(?s).+")
@@ -112,27 +113,31 @@ class PieceEncoder:
             del out[-len(mark) :], source[-len(mark) :]
         return out.decode(), np.array([*source, end])
 
-    def _split(self, part: str) -> tuple[bytes, bytes]:
-        """Ids and widths in normalised bytes of the pieces of ``part``."""
-        ids = np.array(self.library.encode(part), np.int32)
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids and the widths in normalised bytes of the pieces of ``parts``."""
+        found = self.library.encode(parts)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
         width = self.width[ids]
-        if self.unknown.intersection(ids.tolist()):
-            pieces = self.library.encode(part, return_type="proto").pieces
+        if np.isin(ids, self.unknown).any():
+            pieces = (p for part in parts for p in self.library.encode(part, return_type="proto").pieces)
             width = np.array([len(p.surface.encode()) for p in pieces], np.int32)
-        return ids.tobytes(), width.tobytes()
+        id_bytes, width_bytes, at = ids.tobytes(), width.tobytes(), 0
+        for part, own in zip(parts, found):
+            end = at + 4 * len(own)
+            self.seen[part] = id_bytes[at:end], width_bytes[at:end]
+            at = end
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces and their borders in bytes of ``text``, one more than ids."""
         normal, source = self.normalise(text or "")
         parts = self.parts.findall(normal)
-        if len(self.seen) > 200_000:
+        if len(self.seen) > 400_000:
             self.seen.clear()
-        seen = self.seen
-        for part in parts:
-            if part not in seen:
-                seen[part] = self._split(part)
-        ids = np.frombuffer(b"".join([seen[p][0] for p in parts]), np.int32)
-        width = np.frombuffer(b"".join([seen[p][1] for p in parts]), np.int32)
+        if new := [part for part in set(parts) if part not in self.seen]:
+            self._learn(new)
+        found = [self.seen[part] for part in parts]
+        ids = np.frombuffer(b"".join([i for i, _ in found]), np.int32)
+        width = np.frombuffer(b"".join([w for _, w in found]), np.int32)
         return ids, source[np.concatenate([[0], np.cumsum(width)]).astype(np.int64)].astype(np.int32)
 
 
