@@ -57,6 +57,8 @@ class CharacterMap:
 class PieceEncoder:
     """A model's normaliser with source alignment, and its pieces."""
 
+    most = 200_000  # words remembered at a time
+
     def __init__(self, model: bytes):
         proto = model_format.ModelProto.FromString(model)
         if any(p.type == _USER_DEFINED for p in proto.pieces):
@@ -68,11 +70,11 @@ class PieceEncoder:
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self.library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.width = np.array([1 if p.type == _BYTE_PIECE else len(p.piece.encode()) for p in proto.pieces], np.int32)
-        self.unknown = [i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN]
+        self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), -1)
         # If no piece goes on after a word's end, words can be split one by one, and only once.
         apart = all(_MARK not in p.piece.lstrip(_MARK) and (len(p.piece) == 1 or "\n" not in p.piece) for p in proto.pieces)
         self.parts = re.compile(f"{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n" if apart else r"(?s).+")
-        self.seen: dict[str, tuple[bytes, bytes]] = {}
+        self.seen: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the byte it comes from."""
@@ -114,30 +116,31 @@ class PieceEncoder:
         return out.decode(), np.array([*source, end])
 
     def _learn(self, parts: list[str]) -> None:
-        """Remember the ids and the widths in normalised bytes of the pieces of ``parts``."""
+        """Remember the ids of ``parts``, as bytes."""
         found = self.library.encode(parts)
-        ids = np.fromiter(chain.from_iterable(found), np.int32)
-        width = self.width[ids]
-        if np.isin(ids, self.unknown).any():
-            pieces = (p for part in parts for p in self.library.encode(part, return_type="proto").pieces)
-            width = np.array([len(p.surface.encode()) for p in pieces], np.int32)
-        id_bytes, width_bytes, at = ids.tobytes(), width.tobytes(), 0
+        data, at = np.fromiter(chain.from_iterable(found), np.int32).tobytes(), 0
         for part, own in zip(parts, found):
             end = at + 4 * len(own)
-            self.seen[part] = id_bytes[at:end], width_bytes[at:end]
+            self.seen[part] = data[at:end]
             at = end
 
+    def _widths(self, parts: list[str], ids: np.ndarray) -> np.ndarray:
+        """Widths in normalised bytes of the pieces ``ids`` of ``parts``."""
+        if not (ids == self.unknown).any():
+            return self.width[ids]
+        pieces = (p for part in parts for p in self.library.encode(part, return_type="proto").pieces)
+        return np.array([len(p.surface.encode()) for p in pieces], np.int32)
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces and their borders in bytes of ``text``, one more than ids."""
         normal, source = self.normalise(text or "")
         parts = self.parts.findall(normal)
-        if len(self.seen) > 400_000:
+        if len(self.seen) > self.most:
             self.seen.clear()
         if new := [part for part in set(parts) if part not in self.seen]:
             self._learn(new)
-        found = [self.seen[part] for part in parts]
-        ids = np.frombuffer(b"".join([i for i, _ in found]), np.int32)
-        width = np.frombuffer(b"".join([w for _, w in found]), np.int32)
+        ids = np.frombuffer(b"".join(map(self.seen.__getitem__, parts)), np.int32)
+        width = self._widths(parts, ids)
         return ids, source[np.concatenate([[0], np.cumsum(width)]).astype(np.int64)].astype(np.int32)
 
 
