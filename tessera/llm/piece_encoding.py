@@ -73,7 +73,10 @@ class PieceEncoder:
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), -1)
         # If no piece goes on after a word's end, words can be split one by one, and only once.
         apart = all(_MARK not in p.piece.lstrip(_MARK) and (len(p.piece) == 1 or "\n" not in p.piece) for p in proto.pieces)
-        self.parts = re.compile(f"{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n" if apart else r"(?s).+")
+        # Nor need a full stop or comma stay with its word, if none of the pieces joins them.
+        loose = not any(re.search(r"[^\W\d_][.,]", p.piece) for p in proto.pieces)
+        word = rf"{_MARK}*+[^\W\d_]++(?=[.,])|" * loose + f"{_MARK}*[^{_MARK}\n]+"
+        self.parts = re.compile(f"{word}|{_MARK}+|\n" if apart else r"(?s).+")
         self.seen: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
@@ -84,8 +87,8 @@ class PieceEncoder:
         if not self.map.units and not rules.remove_extra_whitespaces:
             prefix = mark * rules.add_dummy_prefix
             wide = np.where(np.frombuffer(raw, np.uint8) == 32, len(mark), 1)
-            source = np.repeat(np.arange(len(raw)), wide)
-            return (prefix + raw.replace(b" ", mark)).decode(), np.concatenate([np.zeros(len(prefix), np.int64), source, [len(raw)]])
+            source = np.repeat(np.arange(len(raw), dtype=np.int32), wide)
+            return (prefix + raw.replace(b" ", mark)).decode(), np.concatenate([np.zeros(len(prefix), np.int32), source, np.array([len(raw)], np.int32)])
         out, source, at = bytearray(), [], 0
         after_space = rules.remove_extra_whitespaces
         while at < len(raw):

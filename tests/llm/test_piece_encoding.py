@@ -9,12 +9,12 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from tessera.llm import piece_encoding as pe
 
 TEXTS = ["", " ", "  a  b ", "a\n\n b\n", "\n", "Hello, World!\t x", "héllo 世界 \U0001f600 \x01", "▁a ▁ b▁",
-         "<s> </s> <0x0A>", "ﬁx ① é 　 ＡＢ ", "word " * 500, "a" * 3000]
+         "<s> </s> <0x0A>", "ﬁx ① é 　 ＡＢ ", "word " * 500, "a.b, c.. d., é.e 1.5,x ².",  "a" * 3000]
 
 
 def _random_texts(n=300):
     rng = random.Random(6)
-    return ["".join(rng.choice("ab theé\n 世 .ﬁ́①") for _ in range(rng.randrange(60))) for _ in range(n)]
+    return ["".join(rng.choice("ab, theé\n 世 .ﬁ́①") for _ in range(rng.randrange(60))) for _ in range(n)]
 
 
 @pytest.fixture(scope="module")
