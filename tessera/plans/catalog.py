@@ -11,7 +11,10 @@ from tessera.plans import (
     catalog_reads,
     eligibility_contract,
     eligibility_filters,
+    eligibility_load,
+    fund_reports,
     kv_items,
+    member_periods,
     members,
     monthly_report,
     report_api,
@@ -90,6 +93,14 @@ JOBS: dict[str, Job] = {
     "report_stream_ingest": streams.report_stream,
     "report_resend_conflicts": report_steps.resend_conflicts,
     "member_change_summary": members.change_summary,
+    "fund_report_gaps": fund_reports.fund_report_gaps,
+    "fund_monthly_trend": fund_reports.fund_monthly_trend,
+    "table_file_check": table_upkeep.table_file_check,
+    "run_health_report": run_log.run_health,
+    "api_page_overlaps": report_api.page_overlaps,
+    "member_dimension": member_periods.member_dimension,
+    "eligibility_load": eligibility_load.eligibility_load,
+    "eligibility_incremental_checks": eligibility_load.incremental_checks,
 }
 MORE_JOBS: dict[str, Job] = {
     "member_salary_quantiles": members.salary_quantiles,

@@ -80,3 +80,20 @@ def error_samples_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per failing run, a JSON sample of its first ten ERROR lines with redacted messages."""
     errors = _error_lines(spark, sf_dir).filter(F.col("run_id").isNotNull())
     return error_samples(errors, "run_id", "log_id", ["log_id", "message"], redact_cols=["message"])
+
+
+def run_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per job run: first and last line, lines, errors and warnings, the steps that failed
+    and the first error, redacted. One aggregation; lines without a run form one group."""
+    is_error = F.col("level") == "ERROR"
+    first_error = F.min_by(F.when(is_error, F.col("message")), F.when(is_error, F.struct("logged_at", "log_id")))
+    per_run = _log(spark, sf_dir).groupBy("run_id").agg(
+        F.min("logged_at").alias("started_at"),
+        F.max("logged_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_error).alias("errors"),
+        F.count_if(F.col("level") == "WARNING").alias("warnings"),
+        F.sort_array(F.collect_set(F.when(is_error, F.col("step")))).alias("failed_steps"),
+        first_error.alias("first_error"),
+    )
+    return per_run.withColumn("first_error", redact_text("first_error"))

@@ -60,3 +60,19 @@ def members_daily_upkeep(
         F.col("object_path").alias("path"), F.lit("orphan").alias("action")
     )
     return expire.unionByName(orphan)
+
+
+def damaged_files(data_files: DataFrame, storage: DataFrame) -> DataFrame:
+    """Files that a table version needs but storage has lost (``missing``) or holds with
+    another size (``size``), one row per version that uses the file."""
+    stored = storage.select(F.col("object_path").alias("file_path"), F.col("size_bytes").alias("_stored"))
+    problem = F.when(F.col("_stored").isNull(), "missing").when(F.col("_stored") != F.col("file_size_bytes"), "size")
+    checked = data_files.join(stored, "file_path", "left").withColumn("problem", problem)
+    return checked.filter(F.col("problem").isNotNull()).select(
+        "file_path", "version", "table_name", "problem", "record_count"
+    )
+
+
+def table_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Damaged files of every version of every table, to be mended before a restore."""
+    return damaged_files(_t(spark, sf_dir, "data_files"), _t(spark, sf_dir, "storage_objects"))
