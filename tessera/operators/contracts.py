@@ -216,6 +216,23 @@ def custom_counts(df: DataFrame, checks: Sequence[Mapping[str, Any]]) -> DataFra
     return out.withColumn("passed", F.coalesce(F.col("observed") <= F.col("threshold"), F.lit(False)))
 
 
+def custom_query_counts(df: DataFrame, checks: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Per custom check stated as a whole count query over ``{dataset}``, such as
+    ``SELECT COUNT(*) FROM {dataset} WHERE price <= 0``: its count against a maximum. Each
+    query is a scan of its own; state row conditions through ``custom_counts`` to share one."""
+    counts = [
+        df.sparkSession.sql(c["query"], dataset=df).toDF("observed").select(
+            F.lit(c["name"]).alias("check_name"),
+            F.col("observed").cast("bigint").alias("observed"),
+            F.lit(int(c["threshold"])).cast("bigint").alias("threshold"),
+        )
+        for c in checks
+    ]
+    return reduce(DataFrame.unionByName, counts).withColumn(
+        "passed", F.coalesce(F.col("observed") <= F.col("threshold"), F.lit(False))
+    )
+
+
 def _ntz(value: datetime) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
