@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -57,7 +58,7 @@ class CharacterMap:
 class PieceEncoder:
     """A model's normaliser with source alignment, and its pieces."""
 
-    most = 200_000  # words remembered at a time
+    most = 400_000  # words remembered at a time, in about 100 MB
 
     def __init__(self, model: bytes):
         proto = model_format.ModelProto.FromString(model)
@@ -73,9 +74,13 @@ class PieceEncoder:
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), -1)
         # If no piece goes on after a word's end, words can be split one by one, and only once.
         apart = all(_MARK not in p.piece.lstrip(_MARK) and (len(p.piece) == 1 or "\n" not in p.piece) for p in proto.pieces)
-        # Nor need a full stop or comma stay with its word, if none of the pieces joins them.
-        loose = not any(re.search(r"[^\W\d_][.,]", p.piece) for p in proto.pieces)
-        word = rf"{_MARK}*+[^\W\d_]++(?=[.,])|" * loose + f"{_MARK}*[^{_MARK}\n]+"
+        # Nor need punctuation stay with the letters before it, if none of the pieces joins them.
+        known = {p.piece for p in proto.pieces}
+        odd = {c for piece in known for c in piece if re.match(r"[^\W\d_]", c) and not c.isalpha()}
+        letter = rf"[^\W\d_{re.escape(''.join(sorted(odd)))}]"
+        joined = {c for piece in known for c in re.findall(rf"(?<={letter})[^\w\s]", piece)}
+        marks = re.escape("".join(c for c in string.punctuation if c in known and c not in joined))
+        word = (rf"{_MARK}*+{letter}++(?=[{marks}])|" if marks else "") + f"{_MARK}*[^{_MARK}\n]+"
         self.parts = re.compile(f"{word}|{_MARK}+|\n" if apart else r"(?s).+")
         self.seen: dict[str, bytes] = {}
 
@@ -120,7 +125,7 @@ class PieceEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of ``parts``, as bytes."""
-        found = self.library.encode(parts)
+        found = self.library.encode(parts, num_threads=1)
         data, at = np.fromiter(chain.from_iterable(found), np.int32).tobytes(), 0
         for part, own in zip(parts, found):
             end = at + 4 * len(own)
