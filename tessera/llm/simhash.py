@@ -217,16 +217,19 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> Da
     The one with the smallest ``doc_id`` stays; of rows that repeat it, one.
     """
     groups = near_duplicates(docs, width, radius)
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
-    kept = groups.groupBy(F.coalesce("component_id", "fingerprint").alias("group"), F.col("component_id").isNull()).agg(
-        F.min(order).alias("_kept")
-    ).select(F.col("_kept.doc_id").alias("_id"), F.col("_kept.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return (
-        hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-        .dropDuplicates(["doc_id", "_text_hash"])
-        .drop("_text_hash")
+    group = [F.coalesce("component_id", "fingerprint").alias("group"), F.col("component_id").isNull().alias("unnamed")]
+    distinct = groups.groupBy(*group, "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash", "rows")
+    first = distinct.groupBy("group", "unnamed").agg(F.min(order).alias("first"))
+    kept = keep(
+        first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "first.rows"), "kept-documents"
     )
+    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    # Only rows that occur several times need their texts grouped.
+    single = hashed.join(kept.where(F.col("rows") == 1), same, "left_semi")
+    repeated = hashed.join(kept.where(F.col("rows") > 1), same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return single.unionByName(repeated).drop("_text_hash")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
