@@ -109,5 +109,6 @@ MORE_JOBS: dict[str, Job] = {
     "kv_size_guard": kv_items.size_guard,
     "contract_validation_run": eligibility_contract.validation_run,
     "member_changes_stream": streams.member_change_stream,
+    "kv_items_stream_sync_counts": streams.item_change_counts,
 }
 ALL_JOBS: dict[str, Job] = {**JOBS, **MORE_JOBS}

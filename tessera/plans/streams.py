@@ -10,6 +10,7 @@ from tessera.plans.monthly_report import DEFAULT_CLOCK, FLOW_NAME
 from tessera.schemas import MEMBER, schema
 from tessera.sinks.tables import read_current_version
 from tessera.sources.tables import table_glob, table_path
+from tessera.streaming.kv_sync import read_change_counts, start_change_counts
 from tessera.streaming.log_redact import start_log_redaction
 from tessera.streaming.member_changes import start_member_capture
 from tessera.streaming.report_ingest import start_report_ingest
@@ -18,6 +19,10 @@ MEMBER_HISTORY = schema(
     "member_id BIGINT, fund_code STRING, status STRING, category STRING, salary DECIMAL(12,2), "
     "dependants INT, updated_at TIMESTAMP_NTZ, load_no INT, version BIGINT"
 )
+KV_ITEMS = schema(
+    "item_id BIGINT, pk STRING, sk STRING, gsi1_pk STRING, gsi1_sk STRING, gsi2_pk STRING, "
+    "gsi2_sk STRING, op STRING, payload STRING, changed_at TIMESTAMP_NTZ"
+)
 
 
 def report_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,3 +52,11 @@ def member_change_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_current_version(spark, f"{area}/target", MEMBER)
+
+
+def item_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Items written, deleted and rejected by every micro-batch of the item-change stream."""
+    area = workspace.new_area(spark, "item_change_counts")
+    query = start_change_counts(spark, table_glob(sf_dir, "kv_items"), KV_ITEMS, f"{area}/checkpoint", f"{area}/counts")
+    query.awaitTermination()
+    return read_change_counts(spark, f"{area}/counts")

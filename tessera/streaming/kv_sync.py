@@ -1,22 +1,24 @@
 """Streaming item changes into a key-value store, last change per key winning.
 
-Changes are size-guarded (rejected PUTs change nothing), then a stateful streaming
-aggregation keeps, per ``(pk, sk)``, the latest change by ``(changed_at, item_id)``. Each
-micro-batch emits the keys it touched with their latest change, which is applied to the
-store: a PUT writes the item, a DELETE removes it. An older change arriving late does not
-displace the newer one kept in state, and replaying a batch re-applies the same latest
-changes, which leaves the store unchanged. Use the RocksDB state store for large key counts.
+Changes are size-guarded (rejected PUTs change nothing). Streaming state keeps, per
+``(pk, sk)``, when the latest change happened and its id, but no payload. Each micro-batch
+passes on the keys for which it has a later change, which is applied to the store: a PUT
+writes the item, a DELETE removes it. An older change arriving late changes nothing, and
+replaying a batch re-applies the same changes, which leaves the store unchanged. Use the
+RocksDB state store for large key counts.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.sinks import kv
 from tessera.streaming.sources import stream_folder
@@ -27,8 +29,21 @@ COUNTS_SCHEMA = "batch_id long, written long, deleted long, rejected long"
 REJECTED_METRIC = "kv_rejected"
 
 
+def _later_change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The latest of a key's changes if it is later than the one in ``state``, which it replaces."""
+    last, found = state.get if state.exists else None, None
+    for pdf in batches:
+        row = pdf.sort_values(["_at", "_id", "op"]).iloc[[-1]]
+        rank = (row["_at"].iloc[0], int(row["_id"].iloc[0]), row["op"].iloc[0])
+        if last is None or rank > tuple(last):
+            last, found = rank, row
+    if found is not None:
+        state.update(last)
+        yield found.drop(columns=["_at", "_id"])
+
+
 def latest_changes(items: DataFrame, limit: int = kv.ITEM_SIZE_LIMIT) -> DataFrame:
-    """Per key, the latest accepted change, as a streaming (or batch) aggregation.
+    """Per key and micro-batch, the latest accepted change, unless a later one came before.
 
     Rejected PUTs are counted by an observation named ``kv_rejected`` before they are
     dropped; a stream reports it per micro-batch in its progress.
@@ -37,15 +52,17 @@ def latest_changes(items: DataFrame, limit: int = kv.ITEM_SIZE_LIMIT) -> DataFra
         REJECTED_METRIC, F.count_if((F.col("op") == "PUT") & ~F.col("accepted")).alias("rejected")
     )
     fields = [c for c in (*kv.KEY_COLUMNS, *kv.INDEX_COLUMNS, "payload_gz", "item_id") if c in guarded.columns]
-    applied = guarded.filter((F.col("op") == "DELETE") | F.col("accepted"))
-    latest = applied.groupBy(*kv.KEY_COLUMNS).agg(
-        F.max(F.struct("changed_at", "item_id", "op", *[F.col(f).alias(f"_{f}") for f in fields])).alias("_c")
+    applied = guarded.filter((F.col("op") == "DELETE") | ((F.col("op") == "PUT") & F.col("accepted"))).select("op", *fields, "changed_at")
+    ranked = applied.select(
+        "op", *fields,
+        F.coalesce(F.date_format("changed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")).alias("_at"),
+        F.coalesce("item_id", F.lit(-1)).cast("long").alias("_id"),
     )
-    return latest.select(
-        F.col("_c.op").alias("op"),
-        *[F.col(f"_c._{f}").alias(f) for f in fields],
-        F.lit(True).alias("accepted"),
+    latest = ranked.groupBy(*kv.KEY_COLUMNS).applyInPandasWithState(
+        _later_change, ranked.drop("_at", "_id").schema, "at string, id long, op string", "update",
+        GroupStateTimeout.NoTimeout,
     )
+    return latest.withColumn("accepted", F.lit(True))
 
 
 def apply_changes(
@@ -123,3 +140,40 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
         rejected.select(F.lit(0).cast("long").alias("written"), F.lit(0).cast("long").alias("deleted"), "rejected")
     )
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("written", "deleted", "rejected")])
+
+
+def start_change_counts(
+    spark: SparkSession,
+    landing: str,
+    schema,
+    checkpoint: str,
+    counts_path: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    limit: int = kv.ITEM_SIZE_LIMIT,
+) -> StreamingQuery:
+    """Count the accepted PUTs, DELETEs and rejected PUTs of every micro-batch of item changes.
+
+    Every change counts once, whether or not another of its key overrules it. Only payloads
+    that could break the size limit are compressed to find out. ``read_change_counts`` reads
+    the table, which keeps every batch.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        doubtful = batch.withColumn(kv.PAYLOAD, F.when(kv.could_exceed(batch, limit), F.col(kv.PAYLOAD)))
+        put = F.col("op") == "PUT"
+        counts = kv.guard_size(doubtful, limit).agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.count_if(put & F.col("accepted")).alias("written"),
+            F.count_if(F.col("op") == "DELETE").alias("deleted"),
+            F.count_if(put & ~F.col("accepted")).alias("rejected"),
+        )
+        counts.where("written + deleted + rejected > 0").write.mode("append").parquet(counts_path)
+
+    changes = stream_folder(spark, landing, schema, glob, max_files_per_trigger)
+    return changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_change_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """One row per micro-batch that held changes; a batch replayed after a restart has one."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).dropDuplicates(["batch_id"])

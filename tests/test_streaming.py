@@ -5,7 +5,7 @@ from tessera import workspace
 from tessera.functions.stamps import run_id
 from tessera.plans.monthly_report import build_silver
 from tessera.schemas import REPORT_FEED, schema
-from tessera.streaming.kv_sync import read_counts, record_rejected, start_kv_sync
+from tessera.streaming.kv_sync import read_change_counts, read_counts, record_rejected, start_change_counts, start_kv_sync
 from tessera.streaming.report_ingest import append_new_keys, start_report_ingest
 from tests.fakes import FileKVStore
 
@@ -83,6 +83,25 @@ def test_kv_stream_last_change_wins(spark):
     assert counts.written >= 2 and counts.rejected == 1
 
 
+def test_change_counts_per_batch(spark):
+    area = workspace.new_area(spark, "kv_counts_test")
+    landing, at = f"{area}/landing", dt.datetime(2025, 1, 1)
+    # Made-up items; the limit below makes the long, varied payload too large.
+    long = "".join(chr(33 + i * i % 89) for i in range(4000))
+    batches = [
+        [(1, "A", "x", "PUT", "{}", at), (2, "A", "x", "DELETE", None, at), (3, "B", "x", "PUT", long, at)],
+        [(4, "A", "x", "PUT", None, at), (5, "A", "x", "PUT", "{}", at)],
+    ]
+    kind = schema("item_id BIGINT, pk STRING, sk STRING, op STRING, payload STRING, changed_at TIMESTAMP_NTZ")
+    for rows in batches:
+        spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(landing)
+        start_change_counts(
+            spark, landing, kind, f"{area}/cp", f"{area}/counts", glob="*.parquet", limit=100
+        ).awaitTermination()
+    found = read_change_counts(spark, f"{area}/counts").orderBy("batch_id").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 1, 1), (2, 0, 0)]
+
+
 LOG = schema(
     "log_id BIGINT, run_id STRING, logged_at TIMESTAMP_NTZ, level STRING, step STRING, source STRING, message STRING"
 )
