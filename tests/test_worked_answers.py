@@ -4,7 +4,7 @@ import datetime as dt
 
 from tessera.operators import contracts as ct
 from tessera.operators import upkeep
-from tessera.plans import fund_reports, member_periods, members, report_steps, table_upkeep
+from tessera.plans import fund_reports, member_periods, members, monthly_report, report_steps, table_upkeep
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -90,3 +90,25 @@ def test_custom_checks_as_count_queries(spark):
     checks = [{"name": "free", "threshold": 0, "query": "SELECT COUNT(*) FROM {dataset} WHERE price <= 0"},
               {"name": "all", "threshold": 3, "query": "SELECT COUNT(*) FROM {dataset}"}]
     assert _rows(ct.custom_query_counts(rows, checks)) == [("all", 3, 3, True), ("free", 1, 0, False)]
+
+
+def test_gold_counts_funds_once_and_skips_unknown_flags(spark):
+    silver = spark.createDataFrame(
+        [
+            (202501, "A", 10, 12, True, True, True, True), (202501, "A", 5, None, True, False, None, True),
+            (202501, "B", None, 3, True, True, False, True), (None, None, 1, 1, False, None, True, False),
+        ],
+        "year_month int, entity string, members int, covered int, dq_valid_month boolean, dq_non_negative boolean, "
+        "dq_total_consistent boolean, dq_key_not_null boolean",
+    )
+    found = {r[0]: tuple(r)[1:] for r in monthly_report.gold_by_period(silver).collect()}
+    assert found == {202501: (3, 2, 15, 15, 0, 1, 1, 0), None: (1, 0, 1, 1, 1, 0, 0, 1)}
+
+
+def test_compaction_plan_counts_each_file_once(spark):
+    files = spark.createDataFrame(
+        [("t", 2, "p", "a", 60, 6), ("t", 2, "p", "a", 60, 6), ("t", 2, "p", "b", 50, 5), ("t", 2, "q", "c", 1, 1),
+         ("t", 1, "p", "d", 900, 9), ("other", 2, "p", "e", 900, 9)],
+        "table_name string, version long, partition_value string, file_path string, file_size_bytes long, record_count long",
+    )
+    assert _rows(upkeep.compaction_plan(files, "t", 2, target_bytes=100)) == [("p", 2, 110, 11, 2), ("q", 1, 1, 1, 1)]
