@@ -43,6 +43,7 @@ KINDS = {
 }
 #: Words of unknown form that a context may show to be identifiers: five digits or more.
 _CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^0-9\x20\x09-\x0D]*+[0-9]){5}[^\x20\x09-\x0D]*+"
+_SLOTS = 1 << 17
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -91,26 +92,37 @@ def _context(text: Column, start: Column) -> Column:
     return F.when(second != "", F.xxhash64(F.lower(first), F.lower(second)))
 
 
+def _maybe_in(contexts: DataFrame) -> Column:
+    """Whether ``context`` may be one of ``contexts``: true for all of them and few others.
+
+    Looks up one bit per context in a table of 1 MB, so that few others are shuffled.
+    """
+    slot, bit = F.shiftright("context", 6).bitwiseAND(F.lit(_SLOTS - 1)), F.col("context").bitwiseAND(F.lit(63)).cast("int")
+    bits = contexts.groupBy(slot.alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    table = contexts.sparkSession.range(_SLOTS).join(bits, "id", "left").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))), lambda x: x["bits"])
+    )
+    return F.call_function("shiftright", F.get(table.scalar(), slot.cast("int")), bit).bitwiseAND(F.lit(1)) == 1
+
+
 def _scored_values(seen: DataFrame, texts: DataFrame, rounds: int) -> DataFrame:
     """(``value``, ``score``, ``kind``) of unknown values, from 0 to 1, scored along the graph.
 
-    ``seen`` has a row per occurrence: context, value and kind (null if unknown). A context
-    is a pattern if it introduces five different seeds or more, nine in ten of one kind;
-    common words before data of every kind are none. Only patterns with an unknown value can
-    add anything; how often those occur in ``texts`` is counted over all words.
+    ``seen`` has a row per occurrence: context, value and kind (null if unknown). Only
+    contexts with three different seeds and an unknown value can add anything; how often
+    those occur in ``texts`` is counted over all words, so common words score low.
     """
-    of_kind = [F.count_if(F.col("kind") == k) for k in KINDS]
     edges = seen.groupBy("context", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
     useful = keep(
         edges.groupBy("context")
-        .agg(F.count("kind").alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open"), F.mode("kind", True).alias("like"), F.greatest(*of_kind).alias("most"))
-        .where("seeds >= 5 and 10 * most >= 9 * seeds and open > 0"),
+        .agg(F.count("kind").alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open"), F.mode("kind", True).alias("like"))
+        .where("seeds >= 3 and open > 0"),
         "contexts",
     )
     pairs = texts.select(words(F.lower("text")).alias("w")).select(
         F.explode(F.transform("w", lambda a, i: F.xxhash64(a, F.get("w", i + 1)))).alias("context")
     )
-    totals = pairs.join(useful, "context").groupBy("context", "like").agg(F.count("*").alias("total"))
+    totals = pairs.where(_maybe_in(useful)).groupBy("context").agg(F.count("*").alias("total")).join(useful.select("context", "like"), "context")
     graph = keep(edges.join(totals, "context"), "pattern-graph")
     known = F.col("kind").isNotNull().cast("double")
     values = graph.select("value", known.alias("score")).distinct()

@@ -65,6 +65,14 @@ def test_contexts_of_seeds_find_unknown_identifiers(spark):
     assert all(rows[i].spans == rows[i].base and len(rows[i].base) == 1 for i in range(40))
 
 
+def test_context_of_several_kinds_finds_identifiers(spark):
+    texts = [f"contact me user{i}@example.com" for i in range(20)] + [f"contact me +1 202 555 {1000 + i}" for i in range(20)]
+    texts += [f"contact me 202-555-{2000 + i}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in pd.find_personal_data(docs).collect()}
+    assert [[s.value for s in rows[40 + i].spans] for i in range(3)] == [[f"202-555-{2000 + i}"] for i in range(3)]
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame(
         [(1, "é write to me@example.com or +123456789015 now", 5, "s"), (2, None, 0, None), (3, "clean", 5, "s")],
