@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 seeds: the two words before them are candidate patterns. Patterns and the values they
 introduce form a graph whose two sides are scored in turn. A pattern is as good as the share
 of its occurrences in all texts that introduce a likely identifier, and a value is as likely
-as its patterns are good. Values of unknown form that score high are reported as well.
+as its patterns are good. Numbers of unknown form that score high are reported wherever they
+stand, and whatever follows a pattern that scores high is reported there, digits or not.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import keep, words
+from tessera.llm.shared import SPACE_CLASS, keep, let, words
 from tessera.sources.tables import read_dataset_table
 
 # Leftmost non-overlapping matches of a kind. Possessive quantifiers and the checks before a
@@ -41,8 +42,11 @@ KINDS = {
         lambda value, digits: F.length(digits).between(9, 15),
     ),
 }
-#: Words of unknown form that a context may show to be identifiers: five digits or more.
+#: Words with five digits or more, which may be identifiers wherever they stand.
 _CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^0-9\x20\x09-\x0D]*+[0-9]){5}[^\x20\x09-\x0D]*+"
+#: Number groups side by side, as in "(202) 555-0143", and the mark that may end the last.
+_GROUP = r"[(+.-]*+[0-9][0-9()+./-]*+(?=[,;:!?]*+(?:[\x20\x09-\x0D]|$))"
+_GROUPS = rf"(?<![^\x20\x09-\x0D]){_GROUP}(?:[\x20\x09]++{_GROUP}){{1,9}}+[^\x20\x09-\x0D]*+"
 _SLOTS = 1 << 17
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -105,18 +109,18 @@ def _maybe_in(contexts: DataFrame) -> Column:
     return F.call_function("shiftright", F.get(table.scalar(), slot.cast("int")), bit).bitwiseAND(F.lit(1)) == 1
 
 
-def _scored_values(seen: DataFrame, texts: DataFrame, rounds: int) -> DataFrame:
-    """(``value``, ``score``, ``kind``) of unknown values, from 0 to 1, scored along the graph.
+def _scores(seen: DataFrame, texts: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Unknown values and patterns, with ``score`` from 0 to 1 and ``kind``, scored along the graph.
 
-    ``seen`` has a row per occurrence: context, value and kind (null if unknown). Only
-    contexts with three different seeds and an unknown value can add anything; how often
-    those occur in ``texts`` is counted over all words, so common words score low.
+    ``seen`` has a row per occurrence: context, value and kind (null if unknown). Contexts
+    with three different seeds are patterns; how often those occur in ``texts`` is counted
+    over all words, so common words score low.
     """
     edges = seen.groupBy("context", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
     useful = keep(
         edges.groupBy("context")
-        .agg(F.count("kind").alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open"), F.mode("kind", True).alias("like"))
-        .where("seeds >= 3 and open > 0"),
+        .agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("like"))
+        .where("seeds >= 3"),
         "contexts",
     )
     pairs = texts.select(words(F.lower("text")).alias("w")).select(
@@ -127,36 +131,72 @@ def _scored_values(seen: DataFrame, texts: DataFrame, rounds: int) -> DataFrame:
     known = F.col("kind").isNotNull().cast("double")
     values = graph.select("value", known.alias("score")).distinct()
     for _ in range(rounds):
-        quality = (
-            graph.join(values, "value").groupBy("context")
-            .agg((F.sum(F.col("n") * F.col("score")) / (F.first("total") + 2)).alias("quality"))
+        quality = keep(
+            graph.join(values.select("value", "score"), "value").groupBy("context", "like")
+            .agg((F.sum(F.col("n") * F.col("score")) / (F.first("total") + 2)).alias("quality")),
+            "pattern-scores",
         )
         values = keep(
-            graph.join(quality, "context").groupBy("value").agg(
+            graph.join(quality.drop("like"), "context").groupBy("value").agg(
                 F.max(known).alias("known"),
                 (1 - F.exp(F.sum(F.log(1 - F.least("quality", F.lit(0.999)))))).alias("found"),
                 F.max_by("like", "quality").alias("like"),
             ).select("value", F.greatest("known", "found").alias("score"), "like", "known"),
             "identifier-scores",
         )
-    return values.where("known = 0").select("value", "score", F.col("like").alias("kind"))
+    return (
+        values.where("known = 0").select("value", "score", F.col("like").alias("kind")),
+        quality.select("context", F.col("quality").alias("score"), F.col("like").alias("kind")),
+    )
+
+
+def _followers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``_row`` and ``_after``, the places (``at``, ``kind``) of the words that follow ``patterns``.
+
+    A place is the number of white space characters before the word.
+    """
+    pieces = F.transform(F.split(F.lower("text"), SPACE_CLASS), lambda w, i: F.struct(w.alias("w"), i.alias("at")))
+    places = texts.select("_row", F.filter(pieces, lambda p: p["w"] != "").alias("p")).select(
+        "_row", F.explode(F.transform("p", lambda a, i: F.struct(
+            F.xxhash64(a["w"], F.get("p", i + 1)["w"]).alias("context"), F.get("p", i + 2)["at"].alias("at")
+        ))).alias("x"),
+    ).select("_row", "x.context", "x.at").where("at is not null")
+    return places.where(_maybe_in(patterns)).join(patterns, "context").groupBy("_row").agg(
+        F.collect_list(F.struct("at", "kind")).alias("_after")
+    )
+
+
+def _span_at(text: Column, place: Column) -> Column:
+    """The word at ``place``, or the number groups that begin there, as a span."""
+    before = F.slice(F.split(text, SPACE_CLASS), 1, place["at"])
+    return let(F.length(F.array_join(before, " ")) + F.least(place["at"], F.lit(1)), lambda start: let(
+        F.regexp_extract(F.substring(text, start + 1, F.length(text)), rf"^(?:{_GROUPS}|[^\x20\x09-\x0D]++)", 0),
+        lambda value: F.struct(
+            start.alias("start"), F.lit(len(KINDS)).alias("rank"), (start + F.length(value)).alias("end"),
+            place["kind"].alias("kind"), value.alias("value"),
+        ),
+    ))
 
 
 def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int = 3) -> DataFrame:
     """``docs`` with ``base`` and ``spans``, arrays of (start, rank, end, kind, value).
 
     ``base`` has the fixed kinds, ``spans`` those and the identifiers found by context, which
-    take the kind that their context mostly introduces. Both are ordered by start and kind.
+    take the kind that their context mostly introduces. Neighbouring number groups are one value. Both are ordered by start and kind.
     All rows and columns stay; columns named ``base`` or ``spans`` are replaced. Null and
     empty texts have no spans.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rest = [c for c in docs.columns if c not in ("base", "spans")]
     based = docs.select(*rest, base_spans(text).alias("base"))
-    unknown = F.filter(
-        F.when(text.rlike("[0-9]"), _matches(text, _CANDIDATE, "", len(KINDS))).otherwise(F.array().cast(_SPAN)),
-        lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
+    apart = lambda found, known: F.filter(
+        found, lambda c: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     )
+    groups = F.filter(
+        _matches(text, _GROUPS, "", len(KINDS)), lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 5
+    )
+    numbers = F.concat(_matches(text, _CANDIDATE, "", len(KINDS)), groups)
+    unknown = apart(F.when(text.rlike("[0-9]"), numbers).otherwise(F.array().cast(_SPAN)), "base")
     marked = based.withColumn("_open", unknown)
     context = lambda spans: F.transform(spans, lambda s: _context(text, s["start"]))
     found = keep(
@@ -173,15 +213,20 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int =
     seen = seeds.select("context", "value", "span.kind").unionByName(
         opens.select("context", "value", F.lit(None).cast("string").alias("kind"))
     ).where("context is not null")
-    likely = _scored_values(seen, found, rounds).where(F.col("score") >= least_score)
+    likely, patterns = (x.where(F.col("score") >= least_score) for x in _scores(seen, found, rounds))
     extra = keep(
         opens.join(likely.select("value", "kind"), "value").groupBy("_row").agg(
             F.collect_list(F.col("span").withField("kind", F.col("kind"))).alias("_extra")
         ),
         "contextual-spans",
     )
-    spans = F.sort_array(F.concat("base", F.coalesce("_extra", F.array().cast(_SPAN))))
-    return found.join(extra, "_row", "left").select(*rest, "base", spans.alias("spans"))
+    after = keep(_followers(found, patterns.select("context", "kind")), "pattern-places")
+    known = F.concat("base", F.coalesce("_extra", F.array().cast(_SPAN)))
+    followers = F.transform("_after", lambda place: _span_at(F.col("text"), place))
+    return found.join(extra, "_row", "left").join(after, "_row", "left").withColumn("_known", known).select(
+        *rest, "base",
+        F.sort_array(F.concat("_known", F.coalesce(apart(followers, "_known").cast(_SPAN), F.array().cast(_SPAN)))).alias("spans"),
+    )
 
 
 def describe(spans: Column) -> Column:

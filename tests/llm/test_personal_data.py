@@ -73,6 +73,16 @@ def test_context_of_several_kinds_finds_identifiers(spark):
     assert [[s.value for s in rows[40 + i].spans] for i in range(3)] == [[f"202-555-{2000 + i}"] for i in range(3)]
 
 
+def test_whatever_follows_a_pattern_is_found(spark):
+    values = ["jane_doe", "jane[at]host", "4711", "202 555 0143", "(202) 555-0144"]
+    texts = [f"now call me +1 202 555 {1000 + i}" for i in range(60)] + [f"é  please\tcall me {v} today 7" for v in values]
+    docs = spark.createDataFrame(list(enumerate([*texts, "today jane_doe has 4711 things", "call me"])), "doc_id long, text string")
+    rows = {r.doc_id: r for r in pd.find_personal_data(docs).collect()}
+    for i, value in enumerate(values):
+        assert [(s.kind, s.start, s.end, s.value) for s in rows[60 + i].spans] == [("phone", 18, 18 + len(value), value)]
+    assert rows[65].spans == [] and rows[66].spans == []
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame(
         [(1, "é write to me@example.com or +123456789015 now", 5, "s"), (2, None, 0, None), (3, "clean", 5, "s")],
