@@ -74,29 +74,42 @@ def _open(role: int) -> str:
     return f"<|im_start|>{ROLES[role]}\n"
 
 
-def _in_order(table: pa.Table, *keys: str):
-    """Rows of each value of ``keys``, by turn; equal turns by content."""
+def _in_order(table: pa.Table, by: str, *keys: str):
+    """Rows of each value of ``keys``, ordered by ``by``."""
     key = lambda r: tuple((r[k] is not None, r[k] or 0) for k in keys)
-    rows = sorted(table.to_pylist(), key=lambda r: (key(r), r["turn"] is not None, r["turn"] or 0, r.get("tie") or 0))
+    rows = sorted(table.to_pylist(), key=lambda r: (key(r), r[by]))
     return (list(own) for _, own in groupby(rows, key))
 
 
+def in_stretches(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``at``, which rises along each conversation, and ``stretch``.
+
+    Rows are dealt by ranges of their order, in which equal rows count as different, and
+    numbered where they lie. So a stretch has at most ``_STRETCH`` rows, whatever their turns.
+    """
+    marked = turns.select(
+        "conv_id", F.col("turn").cast("long").alias("turn"), "role", "text",
+        F.xxhash64("role", "text").alias("tie"), F.monotonically_increasing_id().alias("row"),
+    )
+    order = ["conv_id", "turn", "tie", "row"]
+    ordered = marked.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie", "row")
+    numbered = keep(ordered.withColumn("at", F.monotonically_increasing_id()), "ordered-turns")
+    return numbered.withColumn("stretch", F.floor(F.col("at") / F.lit(_STRETCH)).cast("long"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Every turn with its repaired role and its part of the rendered conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Added are ``new_role``;
     ``action``, one of keep, relabel, merge and relabel+merge; ``inserted``, the role of an
     empty turn put before, or null; and ``rendered``. The ``rendered`` parts of a conversation,
-    in the order of ``position``, are its text in the chat format. Marks of the format inside
+    in the order of ``position``, which counts from 0, are its text in the chat format. Marks of the format inside
     texts are broken up by a space. Turns without number come first, those of equal number go
     by content, a null text is empty, a null or unknown role is free to take any but system.
     Rows without ``conv_id`` form one conversation. Other columns are dropped.
     """
-    marked = turns.select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), "role", "text", F.xxhash64("role", "text").alias("tie"),
-        F.coalesce(F.floor(F.col("turn") / _STRETCH), F.lit(-(1 << 40))).cast("long").alias("stretch"),
-    )
-    slots = turns.count() // _PER_TASK + 1
+    marked = in_stretches(turns)
+    slots = marked.count() // _PER_TASK + 1
     dealt = lambda rows, *by: rows.withColumn("slot", F.pmod(F.xxhash64(*by), F.lit(slots))).groupBy("slot")
     conv = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}"
 
@@ -104,8 +117,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         return pa.Table.from_pylist(rows, schema=schema)
 
     id_type = pa.string() if conv.endswith("string") else pa.int64() if conv.endswith("bigint") else pa.int32()
-    summary = pa.schema([("conv_id", id_type), ("stretch", pa.int64()), ("cost", pa.list_(pa.float64()))])
-    place = pa.schema([("conv_id", id_type), ("stretch", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("last", pa.bool_())])
+    summary = pa.schema([("conv_id", id_type), ("stretch", pa.int64()), ("turns", pa.int64()), ("cost", pa.list_(pa.float64()))])
+    place = pa.schema([("conv_id", id_type), ("stretch", pa.int64()), ("first", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("last", pa.bool_())])
     result = pa.schema([
         ("conv_id", id_type), ("turn", pa.int64()), ("position", pa.int64()), ("role", pa.string()), ("new_role", pa.string()),
         ("action", pa.string()), ("inserted", pa.string()), ("rendered", pa.string()),
@@ -113,29 +126,28 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     def summarise(part: pa.Table) -> pa.Table:
         return table(
-            [{"conv_id": own[0]["conv_id"], "stretch": own[0]["stretch"], "cost": sum(costs([r["role"] for r in own]), [])}
-             for own in _in_order(part, "conv_id", "stretch")], summary,
+            [{"conv_id": own[0]["conv_id"], "stretch": own[0]["stretch"], "turns": len(own), "cost": sum(costs([r["role"] for r in own]), [])}
+             for own in _in_order(part, "at", "conv_id", "stretch")], summary,
         )
 
     def connect(part: pa.Table) -> pa.Table:
         rows = []
-        part = part.append_column("turn", part.column("stretch"))
-        for own in _in_order(part, "conv_id"):
+        for own in _in_order(part, "stretch", "conv_id"):
             best, back = [0.0, NEVER, NEVER, NEVER], []
             for r in own:
                 came = [min(range(4), key=lambda m: (best[m] + r["cost"][4 * m + b], m)) for b in range(4)]
                 best = [best[came[b]] + r["cost"][4 * came[b] + b] for b in range(4)]
                 back.append(came)
-            end = min(range(4), key=lambda s: (best[s], s))
+            end, first = min(range(4), key=lambda s: (best[s], s)), sum(r["turns"] for r in own)
             for i in range(len(own) - 1, -1, -1):
-                begin = back[i][end]
-                rows.append({"conv_id": own[i]["conv_id"], "stretch": own[i]["stretch"], "begin": begin, "end": end, "last": i == len(own) - 1})
+                begin, first = back[i][end], first - own[i]["turns"]
+                rows.append({"conv_id": own[i]["conv_id"], "stretch": own[i]["stretch"], "first": first, "begin": begin, "end": end, "last": i == len(own) - 1})
                 end = begin
         return table(rows, place)
 
     def render(part: pa.Table) -> pa.Table:
         rows = []
-        for own in _in_order(part, "conv_id", "stretch"):
+        for own in _in_order(part, "at", "conv_id", "stretch"):
             last = own[0]["begin"]
             for i, (r, to) in enumerate(zip(own, repair([r["role"] for r in own], last, own[0]["end"]))):
                 merged, empty = last == to, _moves(r["role"])[last][to][1]
@@ -144,18 +156,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                 close = "<|im_end|>\n" if own[0]["last"] and i == len(own) - 1 else ""
                 changes = ["relabel"] * (r["role"] != ROLES[to]) + ["merge"] * merged
                 rows.append({
-                    "conv_id": r["conv_id"], "turn": r["turn"], "position": (r["stretch"] << 20) + i if r["turn"] is not None else i - (1 << 62),
+                    "conv_id": r["conv_id"], "turn": r["turn"], "position": r["first"] + i,
                     "role": r["role"], "new_role": ROLES[to], "action": "+".join(changes) or "keep",
                     "inserted": ROLES[empty] or None, "rendered": before + text + close,
                 })
                 last = to
         return table(rows, result)
 
-    stretches = dealt(marked.drop("text"), "conv_id", "stretch").applyInArrow(summarise, f"{conv}, stretch long, cost array<double>")
-    places = keep(dealt(stretches, "conv_id").applyInArrow(connect, f"{conv}, stretch long, begin int, end int, last boolean"), "stretches")
+    stretches = dealt(marked.drop("turn", "text"), "conv_id", "stretch").applyInArrow(summarise, f"{conv}, stretch long, turns long, cost array<double>")
+    places = keep(dealt(stretches, "conv_id").applyInArrow(connect, f"{conv}, stretch long, first long, begin int, end int, last boolean"), "stretches")
     a, b = marked.alias("a"), places.alias("b")
     placed = a.join(b, F.col("a.conv_id").eqNullSafe(F.col("b.conv_id")) & (F.col("a.stretch") == F.col("b.stretch")))
-    return dealt(placed.select("a.*", "begin", "end", "last"), "conv_id", "stretch").applyInArrow(
+    return dealt(placed.select("a.*", "first", "begin", "end", "last"), "conv_id", "stretch").applyInArrow(
         render, f"{conv}, turn long, position long, role string, new_role string, action string, inserted string, rendered string"
     )
 

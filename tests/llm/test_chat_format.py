@@ -51,9 +51,19 @@ def test_rendered_conversations_are_legal(spark, monkeypatch, stretch):
         states = [0, *(chat.ROLES.index(r) for r, _ in blocks)]
         assert all(b in chat.NEXT[a] for a, b in zip(states, states[1:]))
         assert [r.turn for r in own] == [r.turn for r in given[conv]]
+        assert [r.position for r in own] == list(range(len(own)))
         roles = [r.role for r in given[conv]]
         assert _cost(roles, [chat.ROLES.index(r.new_role) for r in own]) == min(chat.costs(roles)[0])
 
 
+def test_stretches_are_short_whatever_the_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat, "_STRETCH", 50)
+    rows = [(None, i % 11, "user", f"text {i}") for i in range(2000)] + [(1, None, "user", "same")] * 1000 + [(2, 5, "user", "same")] * 1000
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert max(r["count"] for r in chat.in_stretches(turns).groupBy("conv_id", "stretch").count().collect()) <= 50
+    got = sorted((r.conv_id or 0, r.position) for r in chat.format_conversations(turns).collect())
+    assert got == [(c, i) for c, n in ((0, 2000), (1, 1000), (2, 1000)) for i in range(n)]
+
+
 def test_empty_table(spark):
     assert chat.format_conversations(_turns(spark).where("false")).collect() == []
