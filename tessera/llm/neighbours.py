@@ -40,8 +40,9 @@ def nearest_in_tile(
 ) -> list[tuple[int, int, float]]:
     """(query, candidate, score) of the ``k`` nearest candidates of each query, exactly.
 
-    Candidates with equal vectors are compared once; of their ids the ``k + 1`` smallest can
-    matter. A query is never its own neighbour. Ties go to smaller ids.
+    Candidates with equal vectors are compared once; of their ids the ``k`` smallest can
+    matter, besides the query's own. A query is never its own neighbour, however many rows
+    have its id. Ties go to smaller ids.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
@@ -59,8 +60,11 @@ def nearest_in_tile(
         slack = np.outer(own_error, length) + np.outer(own_length + own_error, error)
         slack += 1e-6 * np.outer(own_length, length)
         low = near - slack
-        if low.shape[1] > k + 1:
-            floor = np.partition(low, -(k + 1), axis=1)[:, -(k + 1)]
+        asked = query_ids[at : at + step]
+        own = np.searchsorted(ids, asked, "right") - np.searchsorted(ids, asked)
+        room = k + int(own.max())
+        if low.shape[1] > room:
+            floor = np.partition(low, -room, axis=1)[:, -room]
         else:
             floor = np.full(len(part), -np.inf)
         row, column = np.nonzero(near + slack >= floor[:, None])
@@ -68,14 +72,14 @@ def nearest_in_tile(
             [(part[row[i : i + 65536]] * distinct[column[i : i + 65536]]).sum(axis=1) for i in range(0, len(row), 65536)]
         )
         border = np.searchsorted(row, np.arange(len(part) + 1))
-        for i, query in enumerate(query_ids[at : at + step].tolist()):
+        for i, query in enumerate(asked.tolist()):
             found = slice(border[i], border[i + 1])
             best = heapq.nsmallest(
                 k,
                 (
                     (-s, other)
                     for s, g in zip(score[found].tolist(), column[found].tolist())
-                    for other in ids[by_group[begin[g] : min(begin[g + 1], begin[g] + k + 1)]].tolist()
+                    for other in ids[by_group[begin[g] : min(begin[g + 1], begin[g] + k + own[i])]].tolist()
                     if other != query
                 ),
             )

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm import neighbours
@@ -37,6 +38,12 @@ def test_nearest_matches_brute_force(spark, blocks):
     assert len(got) == len(set(got))
 
 
+def test_rows_of_the_own_id_take_no_places():
+    ids = np.array([1, 1, 1, 1, 2, 3, 4, 1, 1, 1, 5])
+    vectors = np.array([[1.0, 0.0]] * 7 + [[3.0, 0.0], [4.0, 0.0], [5.0, 0.0], [0.5, 0.0]])
+    assert neighbours.nearest_in_tile(ids[:1], vectors[:1], ids, vectors, 2) == [(1, 2, 1.0), (1, 3, 1.0)]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(none, none).collect() == []
