@@ -10,7 +10,9 @@ is the k-mer of the window with the smallest hash, so equal windows have equal o
    although they share an anchor, and compares the words there: whole spans with each other,
    and the windows of differing paths one by one.
 
-A window is therefore found exactly if its words start at two places or more.
+A window is therefore found exactly if its words start at two places or more. Counts are
+written before they are joined: a join with a written table can split the rows of a passage
+that a large part of all texts shares.
 """
 
 from __future__ import annotations
@@ -163,8 +165,8 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     every = _all_paths(docs, id_type, window)
-    anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("forks")).where("n > 1")
-    shared = keep(every.join(anchors.select("anchor", "forks"), "anchor"), "shared-paths")
+    anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("forks"))
+    shared = keep(every.join(keep(anchors.where("n > 1").drop("n"), "shared-anchors"), "anchor"), "shared-paths")
     place = F.struct(*_SOURCE, "start", "count")
     kinds = keep(
         shared.groupBy("anchor", "digest", "forks").agg(F.count("*").alias("n"), F.min(place).alias("place")), "path-kinds"
@@ -196,7 +198,7 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
             )
 
     seen = keep(there.mapInArrow(read, f"doc_id {id_type}, tie long, start long, count long, words binary"), "span-words")
-    twice = seen.groupBy("words").count().where("count > 1").select("words")
+    twice = keep(seen.groupBy("words").count().where("count > 1").select("words"), "repeated-words")
     return seen.join(twice, "words").drop("words")
 
 
