@@ -19,12 +19,13 @@ from tessera.llm.shared import keep, let, words
 from tessera.sources.tables import read_dataset_table
 
 #: Name of each feature and its value as an expression over the columns of ``text_statistics``.
+#: A text without words has no ratios, so no rule on one applies to it.
 FEATURES = {
     "n_words": "double(n_words)",
-    "mean_word_chars": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "dup_lines_per_line": "n_dup_lines / n_lines",
-    "repeat_word_share": "n_repeat_words / n_words",
+    "mean_word_chars": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "dup_lines_per_line": "try_divide(n_dup_lines, n_lines)",
+    "repeat_word_share": "try_divide(n_repeat_words, n_words)",
 }
 
 
@@ -47,37 +48,27 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def _repeated_window_words(tokens: Column, bits: Column) -> Column:
+def _repeated_window_words(tokens: Column) -> Column:
     """Words that lie in a three-word window found twice or more in ``tokens``.
 
-    Every window becomes one long: its hash above, its position in the low ``bits``, which
-    are as many as the length of the text needs. After a sort of these longs equal windows
-    are neighbours, and their low bits say which words they cover.
+    Sorted by their hashes, equal windows are neighbours; their positions say which words
+    they cover.
     """
     windows = F.slice(
         F.transform(
             tokens,
-            lambda w, i: F.call_function(
-                "shiftleft", F.xxhash64(w, F.get(tokens, i + 1), F.get(tokens, i + 2)), bits
-            ).bitwiseOR(i),
+            lambda w, i: F.struct(F.xxhash64(w, F.get(tokens, i + 1), F.get(tokens, i + 2)).alias("hash"), i.alias("at")),
         ),
         F.lit(1),
         F.greatest(F.size(tokens) - 2, F.lit(0)),
     )
-
-    def same(a: Column, b: Column) -> Column:
-        return F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0
-
     repeated = let(
         F.sort_array(windows),
-        lambda s: F.filter(s, lambda v, j: same(v, F.get(s, j + 1)) | same(v, F.get(s, j - 1))),
-    )
-    position = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    covered = F.flatten(
-        F.transform(
-            F.transform(repeated, lambda v: v.bitwiseAND(position)), lambda i: F.array(i, i + 1, i + 2)
-        )
+        lambda s: F.filter(
+            s, lambda v, j: (v["hash"] == F.get(s, j + 1)["hash"]) | (v["hash"] == F.get(s, j - 1)["hash"])
+        ),
     )
+    covered = F.flatten(F.transform(repeated, lambda v: F.array(v["at"], v["at"] + 1, v["at"] + 2)))
     return F.size(F.array_distinct(covered)).cast("long")
 
 
@@ -97,14 +88,14 @@ def text_statistics(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
         lines.alias("_lines"),
         F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
     )
-    return split.withColumn("_bits", F.length(F.bin(F.size("_words")))).select(
+    return split.select(
         *carry,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_window_words(F.col("_words"), F.col("_bits")).alias("n_repeat_words"),
+        _repeated_window_words(F.col("_words")).alias("n_repeat_words"),
     )
 
 

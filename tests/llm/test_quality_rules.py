@@ -63,3 +63,11 @@ def test_without_usable_labels_only_base_rules_reject(spark):
         assert [r.doc_id for r in rows if not r.kept] == [r.doc_id for r in rows if r.base_failed]
         assert {r.doc_id for r in rows if r.base_failed} == {None, 1000}
     assert qr.judge_quality(docs.where("false"), labels).collect() == []
+
+
+def test_learned_ratios_judge_texts_without_words(spark):
+    docs, labels = _corpus(spark)
+    odd = [(2000, None, None), (2001, "", None), (2002, " \n ", None)]
+    rows = qr.judge_quality(docs.unionByName(spark.createDataFrame(odd, docs.schema)), labels).collect()
+    assert {r.rule for r in rows} == {None, 1, 2}
+    assert [(r.base_failed, r.kept) for r in rows if r.doc_id >= 2000] == [(True, False)] * 3
