@@ -163,7 +163,7 @@ def label_languages(docs: DataFrame, model: Languages, price: float = 12.0) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch.column("_lower").to_pylist()]
+            texts = [(t or "").encode() for t in batch.column("lower").to_pylist()]
             names, found = model.names, [("und", 0.0, [])] * len(texts)
             if names:
                 score, size, text = model.words(texts)
@@ -180,15 +180,16 @@ def label_languages(docs: DataFrame, model: Languages, price: float = 12.0) -> D
                 ]
             pred, share, parts = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(pred, pa.string()), pa.array(share, pa.float64()), pa.array(parts, spans)],
-                names=[*batch.schema.names[:-1], "lang_pred", "score", "lang_spans"],
+                [batch.column("row"), pa.array(pred, pa.string()), pa.array(share, pa.float64()), pa.array(parts, spans)],
+                names=["row", "lang_pred", "score", "lang_spans"],
             )
 
     rest = docs.drop("lang_pred", "score", "lang_spans")
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
-    empty = rest.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
-                        F.array().cast("array<struct<lang:string,words:int>>").alias("lang_spans"))
-    return rest.withColumn("_lower", lettered).mapInArrow(run, empty.schema)
+    packed = rest.select(F.struct("*").alias("row"), lettered.alias("lower"))
+    found = "lang_pred string, score double, lang_spans array<struct<lang:string,words:int>>"
+    labelled = packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, {found}")
+    return labelled.select(*(F.col("row")[c].alias(c) for c in rest.columns), "lang_pred", "score", "lang_spans")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -188,7 +188,7 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int =
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rest = [c for c in docs.columns if c not in ("base", "spans")]
-    based = docs.select(*rest, base_spans(text).alias("base"))
+    based = docs.select(F.struct(*rest).alias("docs"), "text", base_spans(text).alias("base"))
     apart = lambda found, known: F.filter(
         found, lambda c: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     )
@@ -224,7 +224,7 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int =
     known = F.concat("base", F.coalesce("_extra", F.array().cast(_SPAN)))
     followers = F.transform("_after", lambda place: _span_at(F.col("text"), place))
     return found.join(extra, "_row", "left").join(after, "_row", "left").withColumn("_known", known).select(
-        *rest, "base",
+        "docs.*", "base",
         F.sort_array(F.concat("_known", F.coalesce(apart(followers, "_known").cast(_SPAN), F.array().cast(_SPAN)))).alias("spans"),
     )
 
@@ -240,7 +240,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, under the first one's kind. Columns stay as they
     are; ``n_chars``, where there is one, follows the new text. Null texts stay null.
     """
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select("text", F.struct("*").alias("row")))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -256,10 +256,11 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         "spans", start, cut,
         lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
     )
-    out = found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text))
+    out = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(text).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

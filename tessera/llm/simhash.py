@@ -224,12 +224,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> Da
     kept = keep(
         first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "first.rows"), "kept-documents"
     )
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    hashed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     # Only rows that occur several times need their texts grouped.
     single = hashed.join(kept.where(F.col("rows") == 1), same, "left_semi")
-    repeated = hashed.join(kept.where(F.col("rows") > 1), same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
-    return single.unionByName(repeated).drop("_text_hash")
+    repeated = hashed.join(kept.where(F.col("rows") > 1), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -159,9 +159,11 @@ def mix_sizes(docs: DataFrame, **options) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 42, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, all columns as they were."""
     _, plan = plan_mix(docs, seed=seed, **options)
-    rows = docs.select("*", F.size(words(F.col("text"))).cast("long").alias("_words"), _order(seed).alias("_order"))
-    taken = _apply(rows, plan, "_words", "source", "_order").where("_taken > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken")))).select(docs.columns)
+    rows = docs.select(
+        "source", F.size(words(F.col("text"))).cast("long").alias("size"), _order(seed).alias("order"), F.struct("*").alias("row")
+    )
+    taken = _apply(rows, plan, "size", "source", "order").where("_taken > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("_taken")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
