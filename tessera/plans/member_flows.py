@@ -20,10 +20,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera import workspace
 from tessera.operators import bookmarks as bm
 from tessera.operators import cdc, versions
 from tessera.schemas import BOOKMARKS
 from tessera.sinks import kv
+from tessera.sinks.keyed_tables import create_keyed_table, merge_keys, read_keyed_table
 from tessera.sinks.tables import merge_rows, read_current_version, reset_table, write_next_version
 
 log = logging.getLogger(__name__)
@@ -63,6 +65,7 @@ def incremental_merge(
     strategy: str = "changelog",
     date_col: str | None = None,
     safety_interval: str | None = None,
+    buckets: int | None = None,
 ) -> FlowOutcome:
     """Merge the changes since the consumer's bookmark into the target by ``keys``.
 
@@ -72,9 +75,13 @@ def incremental_merge(
     ``strategy`` picks the change reader: ``"changelog"`` (effective upserts between the
     versions) or ``"date"`` (rows updated since the bookmarked commit minus a safety
     interval). The bookmark then moves to the version read.
+
+    With ``buckets`` the target is a keyed table (``tessera.sinks.keyed_tables``), made with as
+    many if missing, of which only partitions with changed keys are replaced. Otherwise it is a versioned folder, and every
+    merge writes a whole new version.
     """
     bookmarks = read_bookmarks(spark, bookmarks_root)
-    target = read_current_version(spark, target_root)
+    target = read_keyed_table(spark, target_root) if buckets else read_current_version(spark, target_root)
     if target is not None and target.isEmpty():
         target = None
     if target is None:
@@ -89,7 +96,14 @@ def incremental_merge(
         raise ValueError(f"unknown change strategy {strategy!r}")
     if read.mode == "unchanged":
         return FlowOutcome(read.mode, read.upper_version, None)
-    if read.mode == "full" or target is None:
+    written = None
+    if buckets and (read.mode == "full" or target is None):
+        create_keyed_table(read.rows, target_root, keys, buckets)
+    elif buckets:
+        changes = workspace.written(read.rows, "changes")
+        assert_unique_keys(changes, keys)
+        merge_keys(changes, target_root, keys)
+    elif read.mode == "full" or target is None:
         written = write_next_version(read.rows, target_root, spark)
     else:
         assert_unique_keys(read.rows, keys)

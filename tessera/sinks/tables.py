@@ -176,6 +176,18 @@ def read_current_version(
     return reader.parquet(version_path(root, versions[-1]))
 
 
+def one_row_per_key(source: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """``source`` with identical rows once. A key held by two different rows is an error, unless
+    ``order_by`` is given: then the first row by that order stays."""
+    if order_by:
+        return dedup_by_key(source.distinct(), keys, order_by)
+    rows = source.distinct()
+    clash = rows.groupBy(*keys).count().filter(F.col("count") > 1).limit(1)
+    if not clash.isEmpty():
+        raise ValueError(f"source holds a key of {list(keys)} twice with different rows")
+    return rows
+
+
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
@@ -189,14 +201,7 @@ def merge_rows(
     by two different source rows is an error unless ``order_by`` is given, in which case the
     first row by that order wins. Idempotent: merging the same source again changes nothing.
     """
-    src = source.select(*target.columns)
-    if order_by:
-        src = dedup_by_key(src.distinct(), keys, order_by)
-    else:
-        src = src.distinct()
-        clash = src.groupBy(*keys).count().filter(F.col("count") > 1).limit(1)
-        if not clash.isEmpty():
-            raise ValueError(f"source holds a key of {list(keys)} twice with different rows")
+    src = one_row_per_key(source.select(*target.columns), keys, order_by)
     kept = null_safe_anti_join(target, src, keys)
     return kept.unionByName(src)
 

@@ -4,6 +4,7 @@ import pytest
 
 from tessera import workspace
 from tessera.plans import member_flows as flows
+from tessera.sinks.keyed_tables import read_keyed_table
 from tessera.sinks.tables import read_current_version, write_next_version
 
 T = dt.datetime(2026, 1, 1)
@@ -88,3 +89,13 @@ def test_kv_sync_puts_deletes_and_bookmarks(spark, setup):
     assert sorted((r.member_id, r.action) for r in inc.actions.collect()) == [(1, "put"), (3, "put")]
     moved = read_current_version(spark, marks_at_1).filter("consumer = 'c'").first()
     assert moved.version == 2
+
+
+def test_keyed_target_takes_changes_in_place(spark, setup):
+    history, commits, marks, target = setup
+    args = (marks, target, "m", "c", ["member_id"], [], T)
+    first = flows.incremental_merge(spark, history, commits.where("version = 1"), *args, buckets=4)
+    assert first.mode == "full" and read_keyed_table(spark, target).count() == 2
+    assert flows.incremental_merge(spark, history, commits, *args, buckets=4).mode == "incremental"
+    assert flows.incremental_merge(spark, history, commits, *args, buckets=4).mode == "unchanged"
+    assert sorted(r[:2] for r in read_keyed_table(spark, target).collect()) == [(1, "a2"), (2, "b"), (3, "c")]
