@@ -15,6 +15,7 @@ picklable zero-argument callable. A client offers::
     put_items(items: list[dict]) -> None          # raises Throttled when throttled
     delete_keys(keys: list[tuple[str, str]]) -> None
     scan_keys(segment: int, total_segments: int) -> Iterable[tuple[str, str]]
+    scan_items(segment: int, total_segments: int, fields: list[str]) -> Iterable[dict]  # keys and fields
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType
+
+from tessera import workspace
 
 KEY_COLUMNS = ("pk", "sk")
 INDEX_COLUMNS = ("gsi1_pk", "gsi1_sk", "gsi2_pk", "gsi2_sk")
@@ -53,6 +56,12 @@ def gzip_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else gzip.compress(t.encode("utf-8"), compresslevel=9, mtime=0))
 
 
+@pandas_udf(StringType())
+def gunzip_text(data: pd.Series) -> pd.Series:
+    """The text that ``gzip_text`` compressed; NULL stays NULL."""
+    return data.map(lambda d: None if d is None else gzip.decompress(d).decode("utf-8"))
+
+
 def compress_payload(df: DataFrame, col: str = PAYLOAD, out: str = "payload_gz") -> DataFrame:
     """Add the gzipped payload as binary column ``out``."""
     return df.withColumn(out, gzip_text(F.col(col)))
@@ -218,6 +227,25 @@ def scan_keys(spark: SparkSession, client_factory: Callable[[], Any], segments:
     return spark.range(0, segments, 1, segments).mapInPandas(scan_partition, "pk string, sk string")
 
 
+def scan_items(
+    spark: SparkSession, client_factory: Callable[[], Any], fields: dict[str, str], segments: int = 8
+) -> DataFrame:
+    """Keys and ``fields`` (Spark types by name; absent ones are NULL) of every item of the store,
+    read in ``segments`` parallel slices, page by page."""
+    names = [*KEY_COLUMNS, *fields]
+
+    def scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for pdf in batches:
+            for segment in pdf["id"]:
+                items = iter(client.scan_items(int(segment), segments, list(fields)))
+                while page := list(islice(items, BATCH_SIZE * 40)):
+                    yield pd.DataFrame([[item.get(n) for n in names] for item in page], columns=names, dtype=object)
+
+    schema = ", ".join(f"{n} {t}" for n, t in {**dict.fromkeys(KEY_COLUMNS, "string"), **fields}.items())
+    return spark.range(0, segments, 1, segments).mapInPandas(scan_partition, schema)
+
+
 def could_exceed(df: DataFrame, limit: int = ITEM_SIZE_LIMIT) -> Column:
     """TRUE unless the item is certainly within ``limit`` whatever gzip does: the bound uses
     the raw payload plus gzip's worst-case growth (18 header bytes, 5 per 16 KiB block)."""
@@ -290,3 +318,45 @@ def apply_item_changes(
         return SyncCounts(put, LoadCounts(0, 0))
     deleted = delete_keys(items.filter(F.col("op") == "DELETE"), client_factory, sleep)
     return SyncCounts(put, deleted)
+
+
+DIGEST = "content_digest"
+
+
+@dataclass(frozen=True)
+class StoreChanges:
+    written: int
+    deleted: int
+    failed: int
+    rejected: DataFrame
+
+
+def bring_to_state(
+    wanted: DataFrame,
+    client_factory: Callable[[], Any],
+    scope: Column,
+    limit: int = ITEM_SIZE_LIMIT,
+    sleep: Callable[[float], None] = time.sleep,
+    segments: int = 8,
+) -> StoreChanges:
+    """Make the store hold exactly the ``wanted`` items among those for which ``scope`` is true.
+
+    ``wanted`` has one row per key. Every item carries a digest of its content, so only new and
+    changed items are compressed and sent, and a second run sends nothing. Once all puts are
+    done, keys in scope that are no longer wanted are deleted, as are those whose new content is
+    over the size limit: an outdated item must not be served. ``rejected`` lists these items with
+    their size. ``failed`` counts deletes that stayed throttled.
+    """
+    spark = wanted.sparkSession
+    fields = sent_fields(wanted)
+    digest = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+    items = wanted.select(*fields, digest.alias(DIGEST))
+    stored = workspace.written(scan_items(spark, client_factory, {DIGEST: "string"}, segments).where(scope), "stored-items")
+    changed = items.join(stored, [*KEY_COLUMNS, DIGEST], "left_anti")
+    guarded = workspace.written(guard_size(changed, limit).drop(PAYLOAD), "changed-items")
+    accepted = guarded.where("accepted").withColumn(PAYLOAD, F.lit(None).cast("string"))
+    put = put_items(accepted, client_factory, sleep, extra_fields=(DIGEST,))
+    rejected = guarded.where("not accepted").select(*KEY_COLUMNS, "item_size")
+    served = items.select(*KEY_COLUMNS).join(rejected, list(KEY_COLUMNS), "left_anti")
+    gone = delete_keys(stored.join(served, list(KEY_COLUMNS), "left_anti"), client_factory, sleep)
+    return StoreChanges(put.written, gone.written, gone.failed, rejected)
