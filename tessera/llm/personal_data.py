@@ -46,7 +46,7 @@ KINDS = {
 _CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^0-9\x20\x09-\x0D]*+[0-9]){5}[^\x20\x09-\x0D]*+"
 #: Number groups side by side, as in "(202) 555-0143", and the mark that may end the last.
 _GROUP = r"[(+.-]*+[0-9][0-9()+./-]*+(?=[,;:!?]*+(?:[\x20\x09-\x0D]|$))"
-_GROUPS = rf"(?<![^\x20\x09-\x0D]){_GROUP}(?:[\x20\x09]++{_GROUP}){{1,9}}+[^\x20\x09-\x0D]*+"
+_GROUPS = rf"(?<![^\x20\x09-\x0D]){_GROUP}(?:[\x20\x09]++{_GROUP})++[^\x20\x09-\x0D]*+"
 _SLOTS = 1 << 17
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -88,12 +88,19 @@ def _valid(spans: Column, check) -> Column:
 
 
 def _context(text: Column, start: Column) -> Column:
-    """Hash of the two whole words before the word in which ``start`` lies, null without them."""
-    before = F.substring(text, F.greatest(start - 99, F.lit(1)), F.least(start, F.lit(100)))
-    word, space = r"([^\x20\x09-\x0D]+)", r"[\x20\x09-\x0D]+"
-    pattern = rf"(?:^|[\x20\x09-\x0D]){word}{space}{word}{space}[^\x20\x09-\x0D]*$"
-    first, second = F.regexp_extract(before, pattern, 1), F.regexp_extract(before, pattern, 2)
-    return F.when(second != "", F.xxhash64(F.lower(first), F.lower(second)))
+    """Hash of the two whole words before the word in which ``start`` lies, null without them.
+
+    The words are sought backwards from ``start``, first near it, then in all that precedes.
+    """
+    backwards = lambda width: F.reverse(F.substring(text, F.greatest(start - width + 1, F.lit(1)), F.least(start, width)))
+    pattern = r"^[^\x20\x09-\x0D]*+[\x20\x09-\x0D]++([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++([^\x20\x09-\x0D]++)"
+
+    def pair(before: Column, end: str) -> Column:
+        second, first = (F.reverse(F.regexp_extract(before, pattern + end, n)) for n in (1, 2))
+        return F.when(first != "", F.xxhash64(F.lower(first), F.lower(second)))
+
+    near = pair(backwards(F.lit(100)), r"(?=[\x20\x09-\x0D])")
+    return F.coalesce(near, pair(backwards(start), ""))
 
 
 def _maybe_in(contexts: DataFrame) -> Column:

@@ -83,6 +83,15 @@ def test_whatever_follows_a_pattern_is_found(spark):
     assert rows[65].spans == [] and rows[66].spans == []
 
 
+def test_context_and_number_groups_have_no_length_limit(spark):
+    texts = [f"now call me +1 202 555 {1000 + i}" for i in range(60)]
+    groups = " ".join(["202"] * 40)
+    odd = ["call me" + " " * 300 + "jane_doe", f"call me {groups} now", f"{'x' * 500} call me {'y' * 400}", "1 " * 20_000]
+    docs = spark.createDataFrame(list(enumerate([*texts, *odd])), "doc_id long, text string")
+    rows = {r.doc_id: [s.value for s in r.spans] for r in pd.find_personal_data(docs).collect()}
+    assert rows[60] == ["jane_doe"] and rows[61] == [groups] and rows[62] == ["y" * 400]
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame(
         [(1, "é write to me@example.com or +123456789015 now", 5, "s"), (2, None, 0, None), (3, "clean", 5, "s")],
