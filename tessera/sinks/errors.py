@@ -18,7 +18,7 @@ EMPTY_SAMPLE = "{}"
 
 # CSV layout of the error log: header line, single quote as both quote and escape, every
 # field quoted, whitespace kept, microsecond timestamps. Records hold no line feed, so files
-# can be split; NULL and empty text are told apart.
+# can be split. NULL is written as \N; a text of backslashes and an N gets one more backslash.
 ERROR_LOG_OPTIONS = {
     "header": "true",
     "quote": "'",
@@ -43,22 +43,31 @@ def error_records(
 ) -> DataFrame:
     """Project rows to the error-log layout ``(source, step, row, dt, error)``.
 
-    A NULL source or step becomes ``UNKNOWN``; every LF in the error text becomes the two
-    characters backslash and n, so one record is one CSV line.
+    A NULL source or step becomes ``UNKNOWN``; every LF in a text becomes the two characters
+    backslash and n, so one record is one CSV line.
     """
 
     def c(x):
         return F.col(x) if isinstance(x, str) else x
 
+    def line(x):
+        return F.replace(c(x), F.lit("\n"), F.lit("\\n"))
+
     return df.select(
-        F.coalesce(c(source), F.lit(UNKNOWN)).alias("source"),
-        F.coalesce(c(step), F.lit(UNKNOWN)).alias("step"),
-        row.alias("row"),
+        F.coalesce(line(source), F.lit(UNKNOWN)).alias("source"),
+        F.coalesce(line(step), F.lit(UNKNOWN)).alias("step"),
+        line(row).alias("row"),
         c(dt).cast("timestamp_ntz").alias("dt"),
-        F.replace(c(error), F.lit("\n"), F.lit("\\n")).alias("error"),
+        line(error).alias("error"),
     )
 
 
+def _texts(records: DataFrame, pattern: str, to: str) -> DataFrame:
+    return records.withColumns({
+        f.name: F.regexp_replace(f.name, pattern, to) for f in ERROR_RECORD.fields if f.dataType.typeName() == "string"
+    })
+
+
 def write_error_log(records: DataFrame, path: str, num_files: int | None = None) -> None:
     """Append error records to the CSV error log at ``path``.
 
@@ -66,7 +75,7 @@ def write_error_log(records: DataFrame, path: str, num_files: int | None = None)
     writes them in parallel; pass ``num_files`` to merge a known-small batch into that many
     files (a ``coalesce``, which also narrows the work before it).
     """
-    out = records.select(*ERROR_RECORD.fieldNames())
+    out = _texts(records.select(*ERROR_RECORD.fieldNames()), r"^(\\+N)\z", r"\\$1")
     if num_files:
         out = out.coalesce(num_files)
     out.write.mode("append").options(**ERROR_LOG_OPTIONS).csv(path)
@@ -74,7 +83,7 @@ def write_error_log(records: DataFrame, path: str, num_files: int | None = None)
 
 def read_error_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV error log back with the options it was written with."""
-    return spark.read.schema(ERROR_RECORD).options(**ERROR_LOG_OPTIONS).csv(path)
+    return _texts(spark.read.schema(ERROR_RECORD).options(**ERROR_LOG_OPTIONS).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def row_json(cols: Sequence[str], keep_nulls: bool = True) -> Column:

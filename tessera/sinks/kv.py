@@ -278,12 +278,20 @@ def load_items(
 
     Rejected items count as failures (observed during the same job) and are returned for
     the error log. ``tracking_fields`` are sent as attributes too, without counting toward
-    the size guard.
+    the size guard. Beforehand only payloads that may be too large are compressed, then those
+    of the items that are sent.
     """
-    guarded = guard_size(items, limit)
+    if PAYLOAD in items.columns:
+        large = could_exceed(items, limit)
+        tried = items.withColumn("payload_gz", gzip_text(F.when(large, F.col(PAYLOAD))))
+        guarded = tried.withColumn("accepted", ~large | (item_size(sent_fields(items)) <= limit)).drop("payload_gz")
+    else:
+        guarded = guard_size(items, limit)
     obs = Observation("kv_rejected")
     guarded = guarded.observe(obs, F.count_if(~F.col("accepted")).alias("n"))
     accepted = latest_per_key(guarded.filter(F.col("accepted")))
+    if PAYLOAD in items.columns:
+        accepted = compress_payload(accepted)
     counts = put_items(accepted, client_factory, sleep, extra_fields=tracking_fields)
     n_rejected = int(obs.get["n"])
     return PutResult(LoadCounts(counts.written, counts.failed + n_rejected), rejected_items(items, limit))

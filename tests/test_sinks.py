@@ -88,6 +88,21 @@ def test_error_log_round_trip(spark):
     assert got['{"id":1}'].dt == dt.datetime(2025, 1, 1, 0, 0, 0, 123456)
 
 
+def test_error_log_keeps_every_text(spark):
+    # Made-up texts that look like the log's own marks.
+    texts = ["\\N", "\\\\N", "N", "\\N\r", "\\Nx", "", " ", "'", "''", "a\\", "\\n", None, "UNKNOWN", ",", "# x"]
+    rows = [(t, t, t, t) for t in texts]
+    df = spark.createDataFrame(rows, "source string, step string, row string, error string")
+    path = _area(spark, "t") + "/errors"
+    recs = error_records(df, "source", "step", F.col("row"), F.lit("2025-01-01 00:00:00"), "error")
+    write_error_log(recs, path)
+    back = read_error_log(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, recs.collect()), key=str)
+    broken = spark.createDataFrame([("a\nb", "c\nd", "e\nf", "g\nh")], df.schema)
+    write_error_log(error_records(broken, "source", "step", F.col("row"), F.lit(None), "error"), path + "2")
+    assert [tuple(r) for r in read_error_log(spark, path + "2").collect()] == [("a\\nb", "c\\nd", "e\\nf", None, "g\\nh")]
+
+
 def test_error_sample_bounds(spark):
     # Made-up log messages holding a made-up secret.
     df = spark.range(100).select(F.col("id").alias("log_id"), F.lit("secret=x").alias("message"))
