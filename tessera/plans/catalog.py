@@ -103,6 +103,7 @@ JOBS: dict[str, Job] = {
     "eligibility_incremental_checks": eligibility_load.incremental_checks,
 }
 MORE_JOBS: dict[str, Job] = {
+    "weekly_compaction": table_upkeep.small_file_plan_of_members,
     "member_salary_quantiles": members.salary_quantiles,
     "approx_distinct_profile": eligibility_contract.distinct_profile,
     "kv_compress_payload": kv_items.compressed_payloads,

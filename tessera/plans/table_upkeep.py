@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.operators import upkeep, versions
+from tessera.operators.compaction import small_file_plan
 from tessera.plans.members import prune_history
 from tessera.sources.tables import read_dataset_table
 
@@ -76,3 +77,9 @@ def damaged_files(data_files: DataFrame, storage: DataFrame) -> DataFrame:
 def table_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Damaged files of every version of every table, to be mended before a restore."""
     return damaged_files(_t(spark, sf_dir, "data_files"), _t(spark, sf_dir, "storage_objects"))
+
+
+def small_file_plan_of_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which small files of the current members version the weekly upkeep merges, and into what."""
+    c = versions.current_version(_t(spark, sf_dir, "table_commits"), TABLE)
+    return small_file_plan(_t(spark, sf_dir, "data_files"), TABLE, c)
