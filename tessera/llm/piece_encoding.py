@@ -58,7 +58,8 @@ class CharacterMap:
 class PieceEncoder:
     """A model's normaliser with source alignment, and its pieces."""
 
-    most = 400_000  # words remembered at a time, in about 100 MB
+    most = 60 << 20  # bytes of words remembered at a time
+    longest = 200  # characters of a word worth remembering
 
     def __init__(self, model: bytes):
         proto = model_format.ModelProto.FromString(model)
@@ -83,6 +84,7 @@ class PieceEncoder:
         word = (rf"{_MARK}*+{letter}++(?=[{marks}])|" if marks else "") + f"{_MARK}*[^{_MARK}\n]+"
         self.parts = re.compile(f"{word}|{_MARK}+|\n" if apart else r"(?s).+")
         self.seen: dict[str, bytes] = {}
+        self.size = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the byte it comes from."""
@@ -130,6 +132,7 @@ class PieceEncoder:
         for part, own in zip(parts, found):
             end = at + 4 * len(own)
             self.seen[part] = data[at:end]
+            self.size += 200 + len(part) + end - at  # with what the dictionary and both objects take
             at = end
 
     def _widths(self, parts: list[str], ids: np.ndarray) -> np.ndarray:
@@ -143,11 +146,15 @@ class PieceEncoder:
         """Ids of the pieces and their borders in bytes of ``text``, one more than ids."""
         normal, source = self.normalise(text or "")
         parts = self.parts.findall(normal)
-        if len(self.seen) > self.most:
+        if self.size > self.most:
             self.seen.clear()
+            self.size = 0
         if new := [part for part in set(parts) if part not in self.seen]:
             self._learn(new)
         ids = np.frombuffer(b"".join(map(self.seen.__getitem__, parts)), np.int32)
+        for part in new:
+            if len(part) > self.longest:
+                self.size -= 200 + len(part) + len(self.seen.pop(part))
         width = self._widths(parts, ids)
         return ids, source[np.concatenate([[0], np.cumsum(width)]).astype(np.int64)].astype(np.int32)
 
