@@ -195,7 +195,8 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int =
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rest = [c for c in docs.columns if c not in ("base", "spans")]
-    based = docs.select(F.struct(*rest).alias("docs"), "text", base_spans(text).alias("base"))
+    packed = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in rest))  # the text is kept once
+    based = docs.select(packed.alias("docs"), "text", base_spans(text).alias("base"))
     apart = lambda found, known: F.filter(
         found, lambda c: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     )
@@ -231,7 +232,7 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int =
     known = F.concat("base", F.coalesce("_extra", F.array().cast(_SPAN)))
     followers = F.transform("_after", lambda place: _span_at(F.col("text"), place))
     return found.join(extra, "_row", "left").join(after, "_row", "left").withColumn("_known", known).select(
-        "docs.*", "base",
+        *(F.col("text") if c == "text" else F.col("docs")[c].alias(c) for c in rest), "base",
         F.sort_array(F.concat("_known", F.coalesce(apart(followers, "_known").cast(_SPAN), F.array().cast(_SPAN)))).alias("spans"),
     )
 
@@ -247,7 +248,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, under the first one's kind. Columns stay as they
     are; ``n_chars``, where there is one, follows the new text. Null texts stay null.
     """
-    found = find_personal_data(docs.select("text", F.struct("*").alias("row")))
+    others = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    found = find_personal_data(docs.select("text", others.alias("row")))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
