@@ -109,9 +109,9 @@ def _same_source(a: DataFrame, b: DataFrame, left: str, right: str) -> Column:
     return F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (F.col(f"{left}.tie") == F.col(f"{right}.tie"))
 
 
-def _sources(docs: DataFrame, *more: str | Column) -> DataFrame:
+def _sources(docs: DataFrame) -> DataFrame:
     """``docs`` with ``tie``, which tells rows with equal ids but other texts apart."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more).withColumn("tie", F.xxhash64("text"))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
 
 
 def _all_paths(docs: DataFrame, id_type: str, window: int) -> DataFrame:
@@ -212,14 +212,16 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     spans = repeated_spans(docs, window)
     lists = spans.groupBy(*_SOURCE).agg(F.collect_set(F.struct("start", "count")).alias("spans"))
-    source = _sources(docs, F.struct("*").alias("row"))
+    # The text travels once, beside the other columns.
+    others = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    source = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie"), others.alias("row"))
     joined = source.alias("d").join(lists.alias("s"), _same_source(source, lists, "d", "s"), "left").select("d.row", "d.text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             total, removed, kept = [], [], []
             for text, own in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                words = text.encode().split()
+                words = (text or "").encode().split()
                 total.append(len(words))
                 if own:
                     edge = np.zeros(len(words) + 1, np.int64)
@@ -230,13 +232,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["row", "n_words", "n_removed", "kept"],
+                [batch.column("row"), batch.column("text"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                names=["row", "text", "n_words", "n_removed", "kept"],
             )
 
     new = ("n_words", "n_removed", "kept")
-    schema = f"row {source.schema['row'].dataType.simpleString()}, n_words long, n_removed long, kept string"
-    return joined.mapInArrow(cut, schema).select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in new), *new)
+    schema = f"row {source.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long, kept string"
+    value = lambda c: F.col("text") if c == "text" else F.col("row")[c].alias(c)
+    return joined.mapInArrow(cut, schema).select(*(value(c) for c in docs.columns if c not in new), *new)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
