@@ -33,8 +33,8 @@ KINDS = {
     ),
     "card": (
         "",
-        r"[0-9](?:[\x20-]?[0-9])++",
-        lambda value, digits: F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
+        r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
+        lambda value, digits: F.call_function("luhn_check", digits),
     ),
     "phone": (
         "+",
@@ -47,10 +47,37 @@ _CANDIDATE = r"(?<![^\x20\x09-\x0D])(?:[^0-9\x20\x09-\x0D]*+[0-9]){5}[^\x20\x09-
 #: Number groups side by side, as in "(202) 555-0143", and the mark that may end the last.
 _GROUP = r"[(+.-]*+[0-9][0-9()+./-]*+(?=[,;:!?]*+(?:[\x20\x09-\x0D]|$))"
 _GROUPS = rf"(?<![^\x20\x09-\x0D]){_GROUP}(?:[\x20\x09]++{_GROUP})++[^\x20\x09-\x0D]*+"
+#: About 4,000 characters, up to white space that no value and no row of number groups goes across.
+_BORDER = r"(?=[\x20\x09][^\x20\x09-\x0D0-9()+./-]|[\x0A-\x0D][^\x20\x09-\x0D])"
+_PIECE = rf"(?s).{{4000,}}?(?:{_BORDER}|\z)|.+"
 _SLOTS = 1 << 17
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces, so that the time to search it grows with its length and not faster.
+
+    Each piece has ``text``, which begins with the last two words before it (``lead``
+    characters) as context, and ``at``, which added to a place in the piece gives the place in
+    the whole.
+    """
+    def lead(parts: Column, i: Column) -> Column:
+        before = F.reverse(F.concat(F.coalesce(F.get(parts, i - 2), F.lit("")), F.get(parts, i - 1)))
+        last = r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++[^\x20\x09-\x0D]++)?)"
+        return F.coalesce(F.reverse(F.regexp_extract(before, last, 1)), F.lit(""))
+
+    def place(parts: Column) -> Column:
+        ends = F.aggregate(
+            parts, F.array(F.lit(0)).cast("array<int>"), lambda ends, p: F.array_append(ends, F.element_at(ends, -1) + F.length(p))
+        )
+        return let(ends, lambda starts: F.transform(parts, lambda p, i: let(lead(parts, i), lambda words_before: F.struct(
+            (F.get(starts, i) - F.length(words_before)).alias("at"), F.length(words_before).alias("lead"),
+            F.concat(words_before, p).alias("text"),
+        ))))
+
+    return let(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), place)
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All matches of ``pattern`` with their places in code points, the end exclusive."""
     pieces = F.arrays_zip(
@@ -158,19 +185,19 @@ def _scores(seen: DataFrame, texts: DataFrame, rounds: int) -> tuple[DataFrame,
 
 
 def _followers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``_row`` and ``_after``, the places (``at``, ``kind``) of the words that follow ``patterns``.
+    """``_row``, ``part`` (number of the piece), ``at`` and ``kind`` of the words that follow ``patterns``.
 
-    A place is the number of white space characters before the word.
+    ``at`` is the number of white space characters before the word in its piece.
     """
-    pieces = F.transform(F.split(F.lower("text"), SPACE_CLASS), lambda w, i: F.struct(w.alias("w"), i.alias("at")))
-    places = texts.select("_row", F.filter(pieces, lambda p: p["w"] != "").alias("p")).select(
-        "_row", F.explode(F.transform("p", lambda a, i: F.struct(
+    found = F.transform(F.split(F.lower("piece.text"), SPACE_CLASS), lambda w, i: F.struct(w.alias("w"), i.alias("at")))
+    places = texts.select("_row", F.posexplode(_pieces(F.col("text"))).alias("part", "piece")).select(
+        "_row", "part", F.filter(found, lambda p: p["w"] != "").alias("p")
+    ).select(
+        "_row", "part", F.explode(F.transform("p", lambda a, i: F.struct(
             F.xxhash64(a["w"], F.get("p", i + 1)["w"]).alias("context"), F.get("p", i + 2)["at"].alias("at")
         ))).alias("x"),
-    ).select("_row", "x.context", "x.at").where("at is not null")
-    return places.where(_maybe_in(patterns)).join(patterns, "context").groupBy("_row").agg(
-        F.collect_list(F.struct("at", "kind")).alias("_after")
-    )
+    ).select("_row", "part", "x.context", "x.at").where("at is not null")
+    return places.where(_maybe_in(patterns)).join(patterns, "context").select("_row", "part", "at", "kind")
 
 
 def _span_at(text: Column, place: Column) -> Column:
@@ -185,87 +212,111 @@ def _span_at(text: Column, place: Column) -> Column:
     ))
 
 
-def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int = 3) -> DataFrame:
-    """``docs`` with ``base`` and ``spans``, arrays of (start, rank, end, kind, value).
+def _apart(found: Column, known: Column) -> Column:
+    return F.filter(found, lambda c: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
-    ``base`` has the fixed kinds, ``spans`` those and the identifiers found by context, which
-    take the kind that their context mostly introduces. Neighbouring number groups are one value. Both are ordered by start and kind.
-    All rows and columns stay; columns named ``base`` or ``spans`` are replaced. Null and
-    empty texts have no spans.
+
+def _search(piece: Column) -> Column:
+    """``base``, the spans of the fixed kinds in a piece, and ``open``, numbers that may be identifiers.
+
+    Both are arrays of ``span``, with places in the piece, and ``context``.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rest = [c for c in docs.columns if c not in ("base", "spans")]
-    packed = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in rest))  # the text is kept once
-    based = docs.select(packed.alias("docs"), "text", base_spans(text).alias("base"))
-    apart = lambda found, known: F.filter(
-        found, lambda c: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    )
+    text, none = piece["text"], F.array().cast(_SPAN)
     groups = F.filter(
         _matches(text, _GROUPS, "", len(KINDS)), lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 5
     )
-    numbers = F.concat(_matches(text, _CANDIDATE, "", len(KINDS)), groups)
-    unknown = apart(F.when(text.rlike("[0-9]"), numbers).otherwise(F.array().cast(_SPAN)), "base")
-    marked = based.withColumn("_open", unknown)
-    context = lambda spans: F.transform(spans, lambda s: _context(text, s["start"]))
+    numbers = F.when(text.rlike("[0-9]"), F.concat(_matches(text, _CANDIDATE, "", len(KINDS)), groups)).otherwise(none)
+    own = lambda spans: F.filter(spans, lambda s: s["start"] >= piece["lead"])
+    placed = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), _context(text, s["start"]).alias("context")))
+    return let(own(base_spans(text)), lambda base: F.struct(
+        placed(base).alias("base"), placed(_apart(own(numbers), base)).alias("open")
+    ))
+
+
+def _searched_pieces(docs: DataFrame, least_score: float, rounds: int) -> DataFrame:
+    """``docs`` (one struct, without the text), ``text`` and ``pieces``, those of the text with ``base`` and ``spans``."""
+    packed = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in docs.columns))  # the text is kept once
     found = keep(
-        marked.select(
-            "*", context("base").alias("_base_context"), context("_open").alias("_open_context"),
+        docs.select(
+            packed.alias("docs"), "text", F.transform(_pieces(F.coalesce("text", F.lit(""))), _search).alias("hits"),
             F.monotonically_increasing_id().alias("_row"),
         ),
         "personal-data",
     )
-    each = lambda spans, contexts: found.select(
-        "_row", F.explode(F.arrays_zip(F.col(spans).alias("span"), F.col(contexts).alias("context"))).alias("x")
-    ).select("_row", "x.span", "x.context", F.lower("x.span.value").alias("value"))
-    seeds, opens = each("base", "_base_context"), each("_open", "_open_context")
-    seen = seeds.select("context", "value", "span.kind").unionByName(
+    hits = found.select("_row", F.posexplode("hits").alias("part", "hits"))
+    each = lambda spans: hits.select("_row", "part", F.explode(f"hits.{spans}").alias("x")).select(
+        "_row", "part", "x.span", "x.context", F.lower("x.span.value").alias("value")
+    )
+    opens = each("open")
+    seen = each("base").select("context", "value", "span.kind").unionByName(
         opens.select("context", "value", F.lit(None).cast("string").alias("kind"))
     ).where("context is not null")
     likely, patterns = (x.where(F.col("score") >= least_score) for x in _scores(seen, found, rounds))
-    extra = keep(
-        opens.join(likely.select("value", "kind"), "value").groupBy("_row").agg(
-            F.collect_list(F.col("span").withField("kind", F.col("kind"))).alias("_extra")
-        ),
-        "contextual-spans",
+    more = opens.join(likely.select("value", "kind"), "value").select("_row", "part", "span", "kind").unionByName(
+        _followers(found, patterns.select("context", "kind")), allowMissingColumns=True
     )
-    after = keep(_followers(found, patterns.select("context", "kind")), "pattern-places")
-    known = F.concat("base", F.coalesce("_extra", F.array().cast(_SPAN)))
-    followers = F.transform("_after", lambda place: _span_at(F.col("text"), place))
-    return found.join(extra, "_row", "left").join(after, "_row", "left").withColumn("_known", known).select(
-        *(F.col("text") if c == "text" else F.col("docs")[c].alias(c) for c in rest), "base",
-        F.sort_array(F.concat("_known", F.coalesce(apart(followers, "_known").cast(_SPAN), F.array().cast(_SPAN)))).alias("spans"),
+    by_piece = more.groupBy("_row", "part").agg(F.collect_list(F.struct("span", "at", "kind")).alias("more"))
+    by_row = keep(
+        by_piece.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("part", "more"))).alias("more")), "contextual-spans"
     )
 
+    def complete(piece: Column, i: Column) -> Column:
+        base = F.transform(F.get("hits", i)["base"], lambda h: h["span"])
+        extra = F.coalesce(F.try_element_at("more", i), F.array().cast(by_piece.schema["more"].dataType))
+        numbers = F.transform(F.filter(extra, lambda m: m["span"].isNotNull()), lambda m: m["span"].withField("kind", m["kind"]))
+        followers = F.transform(F.filter(extra, lambda m: m["at"].isNotNull()), lambda m: _span_at(piece["text"], m))
+        spans = let(F.concat(base, numbers), lambda known: F.sort_array(F.concat(known, _apart(followers, known))))
+        return F.struct(piece["at"], piece["lead"], piece["text"], base.alias("base"), spans.alias("spans"))
+
+    pieces = F.transform(_pieces(F.coalesce("text", F.lit(""))), complete)
+    return found.join(by_row, "_row", "left").select("docs", "text", pieces.alias("pieces"))
+
+
+def find_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int = 3) -> DataFrame:
+    """``docs`` with ``base`` and ``spans``, arrays of (start, rank, end, kind, value).
+
+    ``base`` has the fixed kinds, ``spans`` those and the identifiers found by context, which
+    take the kind that their context mostly introduces. Neighbouring number groups are one value. Both are ordered by start and kind.
+    All rows and columns stay; columns named ``base`` or ``spans`` are replaced. Null and
+    empty texts have no spans.
+    """
+    rest = [c for c in docs.columns if c not in ("base", "spans")]
+    found = _searched_pieces(docs.select(*rest), least_score, rounds)
+    whole = lambda spans: F.flatten(F.transform("pieces", lambda p: F.transform(
+        p[spans], lambda s: s.withField("start", s["start"] + p["at"]).withField("end", s["end"] + p["at"])
+    ))).alias(spans)
+    return found.select(*(F.col("text") if c == "text" else F.col("docs")[c].alias(c) for c in rest), whole("base"), whole("spans"))
+
 
 def describe(spans: Column) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact_personal_data(docs: DataFrame) -> DataFrame:
+def redact_personal_data(docs: DataFrame, least_score: float = 0.8, rounds: int = 3) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in ``<email>``.
 
     Overlapping spans are replaced together, under the first one's kind. Columns stay as they
     are; ``n_chars``, where there is one, follows the new text. Null texts stay null.
     """
-    others = F.struct(*(F.lit(None).alias(c) if c == "text" else F.col(c) for c in docs.columns))
-    found = find_personal_data(docs.select("text", others.alias("row")))
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        part = F.concat(gap, F.lit("<"), span["kind"], F.lit(">"))
-        return F.when(
-            span["start"] >= state["at"],
-            F.struct(span["end"].alias("at"), F.array_append(state["parts"], part).alias("parts")),
-        ).otherwise(F.struct(F.greatest(span["end"], state["at"]).alias("at"), state["parts"].alias("parts")))
-
-    clean = F.aggregate(
-        "spans", start, cut,
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    out = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(text).alias("text"))
+    found = _searched_pieces(docs, least_score, rounds)
+
+    def clean(piece: Column) -> Column:
+        start = F.struct(piece["lead"].alias("at"), F.array().cast("array<string>").alias("parts"))
+
+        def cut(state: Column, span: Column) -> Column:
+            gap = F.substring(piece["text"], state["at"] + 1, span["start"] - state["at"])
+            part = F.concat(gap, F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(
+                span["start"] >= state["at"],
+                F.struct(span["end"].alias("at"), F.array_append(state["parts"], part).alias("parts")),
+            ).otherwise(F.struct(F.greatest(span["end"], state["at"]).alias("at"), state["parts"].alias("parts")))
+
+        rest = lambda s: F.substring(piece["text"], s["at"] + 1, F.length(piece["text"]))
+        return F.aggregate(piece["spans"], start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), rest(s)))
+
+    text = F.when(F.col("text").isNotNull(), F.array_join(F.transform("pieces", clean), ""))
+    out = found.select(F.col("docs").alias("row"), text.alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -92,6 +92,28 @@ def test_context_and_number_groups_have_no_length_limit(spark):
     assert rows[60] == ["jane_doe"] and rows[61] == [groups] and rows[62] == ["y" * 400]
 
 
+def test_long_texts_match_plain_search(spark):
+    rng = random.Random(6)
+    parts = ["me@example.com", "10.0.0.1", "4539 5787 6362 1486", "+1 202 555 1234", "\n", "\n7", " ", "  ", "é", "word", "word", "call", "12", "(3)"]
+    texts = [" ".join(rng.choice(parts) for _ in range(n)) for n in (900, 3_000, 9_000)]
+    texts += ["\n" * 9_000 + "a@b.co " * 2_000, "1.5 2.5 " * 3_000, "me@example.com，" * 1_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pd.find_personal_data(docs).select("doc_id", "text", pd.describe(F.col("base")).alias("base"), "spans").collect():
+        assert row.base == _base(texts[row.doc_id])
+        assert all(row.text[s.start:s.end] == s.value for s in row.spans)
+
+
+def test_context_across_pieces_of_a_long_text(spark):
+    texts = [f"now call me +1 202 555 {1000 + i}" for i in range(60)]
+    for n in range(3_960, 4_010, 5):  # the value falls on either side of a border between pieces
+        texts.append("x" * n + " please call me jane_doe and " + "more words " * 900)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: [(s.start, s.value) for s in r.spans] for r in pd.find_personal_data(docs).collect()}
+    assert [rows[60 + i] for i in range(10)] == [[(3_960 + 5 * i + 16, "jane_doe")] for i in range(10)]
+    clean = {r.doc_id: r.text for r in pd.redact_personal_data(docs).collect()}
+    assert all(clean[60 + i] == texts[60 + i].replace("jane_doe", "<phone>") for i in range(10))
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame(
         [(1, "é write to me@example.com or +123456789015 now", 5, "s"), (2, None, 0, None), (3, "clean", 5, "s")],
