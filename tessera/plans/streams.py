@@ -49,6 +49,7 @@ def member_change_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     query = start_member_capture(
         spark, table_glob(sf_dir, "member_history"), table_path(sf_dir, "member_history"), f"{area}/target",
         f"{area}/progress", f"{area}/checkpoint", MEMBER_HISTORY, commits_path=table_path(sf_dir, "table_commits"),
+        commits_folder=table_glob(sf_dir, "table_commits"),
     )
     query.awaitTermination()
     return read_current_version(spark, f"{area}/target", MEMBER)

@@ -41,6 +41,25 @@ def latest_upserts(history: DataFrame, versions: Sequence[int], exclude_cols: Se
     )
 
 
+def last_applied(spark: SparkSession, progress_root: str) -> int | None:
+    """The last version applied to the target, None before the first."""
+    progress = read_current_version(spark, progress_root)
+    return None if progress is None else progress.first()["version"]
+
+
+def committed_versions(
+    spark: SparkSession, history_path: str, commits_path: str, table: str, after: int | None
+) -> list[int]:
+    """Landed versions of ``table`` that are committed and later than ``after``.
+
+    The filter on ``version`` reaches the scan, so applied versions are not read again.
+    """
+    later = F.lit(True) if after is None else F.col("version") > after
+    commits = spark.read.parquet(commits_path).where((F.col("table_name") == table) & later).select("version").distinct()
+    landed = spark.read.parquet(history_path).where(later).select("version").distinct()
+    return [int(r["version"]) for r in landed.join(commits, "version", "left_semi").collect()]
+
+
 def apply_versions(
     spark: SparkSession,
     history_path: str,
@@ -51,8 +70,7 @@ def apply_versions(
     exclude_cols: Sequence[str],
 ) -> None:
     """Apply newly landed versions (ascending) to the target, then record progress."""
-    progress = read_current_version(spark, progress_root)
-    done = None if progress is None else progress.first()["version"]
+    done = last_applied(spark, progress_root)
     todo = sorted(v for v in new_versions if done is None or v > done)
     if not todo:
         return
@@ -85,23 +103,27 @@ def start_member_capture(
     available_now: bool = True,
     commits_path: str | None = None,
     table: str = "members",
+    commits_folder: str | None = None,
 ) -> StreamingQuery:
     """Start the capture stream over the landed history files.
 
     With ``commits_path``, the table of commits, a version counts once its commit is there,
     which a writer adds after the version's last file. Files of a version may then land in
-    several batches: it is applied with the first batch that finds it committed.
+    several batches: it is applied with the first batch that finds it committed. The commits
+    are streamed beside the history, so a commit starts a batch even if no file follows it;
+    ``commits_folder`` is where to stream them from if ``commits_path`` is a single file.
+    A checkpoint belongs to one of the two forms and cannot be continued by the other.
     """
     stream = stream_folder(spark, history_folder, schema, glob)
+    if commits_path:
+        commits = stream_folder(spark, commits_folder or commits_path, spark.read.parquet(commits_path).schema)
+        stream = stream.select("version").unionByName(commits.select("version"))
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         if commits_path:
-            commits = spark.read.parquet(commits_path).where(F.col("table_name") == table)
-            known = commits.select("version").distinct()
-            landed = spark.read.parquet(history_path).select("version").distinct().join(known, "version", "left_semi")
+            landed = committed_versions(spark, history_path, commits_path, table, last_applied(spark, progress_root))
         else:
-            landed = batch.select("version").distinct()
-        landed = [int(r["version"]) for r in landed.collect()]
+            landed = [int(r["version"]) for r in batch.select("version").distinct().collect()]
         if landed:
             apply_versions(spark, history_path, landed, target_root, progress_root, keys, exclude_cols)
 

@@ -54,6 +54,10 @@ def test_a_version_in_two_batches_is_applied_once_committed(spark):
     rows([(2, "b", 2)]).write.mode("append").parquet(f"{area}/history")
     commits(2).write.mode("append").parquet(f"{area}/commits")
     assert capture() == [(1, "b"), (2, "b")]
+    rows([(1, "c", 3), (3, "c", 3)]).write.mode("append").parquet(f"{area}/history")
+    assert capture() == [(1, "b"), (2, "b")]
+    commits(3).write.mode("append").parquet(f"{area}/commits")  # no file follows this commit
+    assert capture() == [(1, "c"), (2, "b"), (3, "c")]
 
 
 def test_catalog_tables_are_written(spark):
