@@ -1,24 +1,22 @@
 """Streaming item changes into a key-value store, last change per key winning.
 
-Changes are size-guarded (rejected PUTs change nothing). Streaming state keeps, per
-``(pk, sk)``, when the latest change happened and its id, but no payload. Each micro-batch
-passes on the keys for which it has a later change, which is applied to the store: a PUT
-writes the item, a DELETE removes it. An older change arriving late changes nothing, and
-replaying a batch re-applies the same changes, which leaves the store unchanged. Use the
-RocksDB state store for large key counts.
+Changes are size-guarded (rejected PUTs change nothing). Streaming state keeps the latest
+change per ``(pk, sk)``, its payload compressed. Each micro-batch passes on the keys for
+which it has a later change, which is applied to the store: a PUT writes the item, a DELETE
+removes it. An older change arriving late changes nothing, and replaying a batch re-applies
+the same changes, which leaves the store unchanged. Use the RocksDB state store for large
+key counts.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.sinks import kv
 from tessera.streaming.sources import stream_folder
@@ -29,19 +27,6 @@ COUNTS_SCHEMA = "batch_id long, written long, deleted long, rejected long"
 REJECTED_METRIC = "kv_rejected"
 
 
-def _later_change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The latest of a key's changes if it is later than the one in ``state``, which it replaces."""
-    last, found = state.get if state.exists else None, None
-    for pdf in batches:
-        row = pdf.sort_values(["_at", "_id", "op"]).iloc[[-1]]
-        rank = (row["_at"].iloc[0], int(row["_id"].iloc[0]), row["op"].iloc[0])
-        if last is None or rank > tuple(last):
-            last, found = rank, row
-    if found is not None:
-        state.update(last)
-        yield found.drop(columns=["_at", "_id"])
-
-
 def latest_changes(items: DataFrame, limit: int = kv.ITEM_SIZE_LIMIT) -> DataFrame:
     """Per key and micro-batch, the latest accepted change, unless a later one came before.
 
@@ -52,15 +37,17 @@ def latest_changes(items: DataFrame, limit: int = kv.ITEM_SIZE_LIMIT) -> DataFra
         REJECTED_METRIC, F.count_if((F.col("op") == "PUT") & ~F.col("accepted")).alias("rejected")
     )
     fields = [c for c in (*kv.KEY_COLUMNS, *kv.INDEX_COLUMNS, "payload_gz", "item_id") if c in guarded.columns]
-    applied = guarded.filter((F.col("op") == "DELETE") | ((F.col("op") == "PUT") & F.col("accepted"))).select("op", *fields, "changed_at")
-    ranked = applied.select(
-        "op", *fields,
-        F.coalesce(F.date_format("changed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")).alias("_at"),
-        F.coalesce("item_id", F.lit(-1)).cast("long").alias("_id"),
-    )
-    latest = ranked.groupBy(*kv.KEY_COLUMNS).applyInPandasWithState(
-        _later_change, ranked.drop("_at", "_id").schema, "at string, id long, op string", "update",
-        GroupStateTimeout.NoTimeout,
+    # Within a micro-batch the current time is one value, which a replay repeats. Of equal
+    # changes the first to arrive stays, so the time tells whether the batch brought a later one.
+    arrived = -F.unix_micros(F.current_timestamp())
+    applied = guarded.filter((F.col("op") == "DELETE") | ((F.col("op") == "PUT") & F.col("accepted"))).withColumn("_arrived", arrived)
+    rank = [F.col(c) for c in ("changed_at", "item_id", "op")]
+    rest = [c for c in fields if c not in (*kv.KEY_COLUMNS, "item_id")]
+    last = F.max(F.struct(*rank, "_arrived", *rest)).alias("_last")
+    latest = (
+        applied.groupBy(*kv.KEY_COLUMNS).agg(last)
+        .filter(F.col("_last._arrived") == arrived)
+        .select("_last.op", *[c if c in kv.KEY_COLUMNS else f"_last.{c}" for c in fields])
     )
     return latest.withColumn("accepted", F.lit(True))
 

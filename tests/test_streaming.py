@@ -5,7 +5,7 @@ from tessera import workspace
 from tessera.functions.stamps import run_id
 from tessera.plans.monthly_report import build_silver
 from tessera.schemas import REPORT_FEED, schema
-from tessera.streaming.kv_sync import read_change_counts, read_counts, record_rejected, start_change_counts, start_kv_sync
+from tessera.streaming.kv_sync import latest_changes, read_change_counts, read_counts, record_rejected, start_change_counts, start_kv_sync
 from tessera.streaming.report_ingest import append_new_keys, start_report_ingest
 from tests.fakes import FileKVStore
 
@@ -83,6 +83,23 @@ def test_kv_stream_last_change_wins(spark):
     assert counts.written >= 2 and counts.rejected == 1
 
 
+def test_late_and_repeated_changes_write_nothing_and_state_needs_no_python(spark):
+    area = workspace.new_area(spark, "kv_late_test")
+    landing, at = f"{area}/landing", lambda d: dt.datetime(2025, 1, d)
+    # Made-up items.
+    kept = (2, "A", "x", None, None, None, None, "PUT", "new", at(5))
+    batches = [[kept, (3, "B", "x", None, None, None, None, "DELETE", None, at(5))], [kept, (1, "B", "x", None, None, None, None, "PUT", "late", at(4))]]
+    store = FileKVStore(f"{area}/store")
+    for rows in batches:
+        spark.createDataFrame(rows, KV).coalesce(1).write.mode("append").parquet(landing)
+        start_kv_sync(spark, landing, KV, store, f"{area}/cp", f"{area}/counts", glob="*.parquet").awaitTermination()
+    assert [tuple(r) for r in store.read(spark).collect()] == [("A", "x", 2)]
+    counts = read_counts(spark, f"{area}/counts").first()
+    assert (counts.written, counts.deleted) == (1, 1)
+    plan = latest_changes(spark.createDataFrame([kept], KV))._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInPandas" not in plan
+
+
 def test_change_counts_per_batch(spark):
     area = workspace.new_area(spark, "kv_counts_test")
     landing, at = f"{area}/landing", dt.datetime(2025, 1, 1)
