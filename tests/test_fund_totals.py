@@ -50,7 +50,8 @@ def _run(spark, members, upto, **options):
 
 
 def test_refresh_equals_a_rebuild_whatever_changed(spark, members):
-    assert _run(spark, members, 1) == ("full", WANTED[1])
+    # of 64 partitions, those of C and E hold no other fund; of 16 they would share those of F and B
+    assert _run(spark, members, 1, buckets=64) == ("full", WANTED[1])
     files = _files(f"{members[2]}/t")
     assert _run(spark, members, 1) == ("unchanged", WANTED[1]) and _files(f"{members[2]}/t") == files
     assert _run(spark, members, 2) == ("incremental", WANTED[2])
